@@ -13,3 +13,21 @@ Sub-packages:
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+
+def _ship_by_value() -> None:
+    """Serialise this package's functions by value into Python tasks.
+
+    Executors then need no copy of the package on their path: the numpy
+    kernels used inside ``mapInPandas`` travel with the task closure.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

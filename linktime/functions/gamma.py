@@ -39,8 +39,9 @@ def lgamma(x) -> Column:
         - zi2 * (F.lit(1.0 / 360.0)
                  - zi2 * (F.lit(1.0 / 1260.0)
                           - zi2 * (F.lit(1.0 / 1680.0)
-                                   - zi2 * F.lit(1.0 / 1188.0))))
-    )
+                                   - zi2 * (F.lit(1.0 / 1188.0)
+                                            - zi2 * (F.lit(691.0 / 360360.0)
+                                                     - zi2 * F.lit(1.0 / 156.0)))))))
     stirling = (z - F.lit(0.5)) * F.log(z) - z + F.lit(_HALF_LOG_2PI) + series
     return stirling - F.log(prod)
 

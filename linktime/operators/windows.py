@@ -55,6 +55,25 @@ def assign_steps(df: DataFrame, first_step, n_steps: int, step_s: float, window_
             .drop("_d0", "_dj"))
 
 
+def window_filter(first_step, n_steps: int, step_s: float, window_s: float, n_lookbacks: int = 1,
+                  lag_s: float = 0.0, time_col: str = "time") -> Column:
+    """Predicate: time lies in some step window (of some look-back).
+
+    Applied before expensive per-row work and pushed down to the scan, it
+    keeps only the rows ``assign_steps`` would use."""
+    t0 = ts_lit(first_step)
+    span_us = int(round((n_steps - 1) * step_s * MICROS))
+    window_us, lag_us = int(round(window_s * MICROS)), int(round(lag_s * MICROS))
+    t = F.col(time_col)
+    pred = None
+    for j in range(n_lookbacks):
+        lo = add_micros(t0, -window_us - j * lag_us)
+        hi = add_micros(t0, span_us - j * lag_us)
+        term = (t >= lo) & (t <= hi)
+        pred = term if pred is None else (pred | term)
+    return pred
+
+
 def decay_weight(decay_s: float, age_col: str = "age_s") -> Column:
     """exp(-age / decay): decay is an e-folding time in seconds."""
     return F.exp(-F.col(age_col) / F.lit(float(decay_s)))

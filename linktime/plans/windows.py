@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.windows import assign_steps, batch_age_weights, decay_weight, step_grid
+from ..operators.windows import assign_steps, batch_age_weights, decay_weight, step_grid, window_filter
 from ..sources.observations import mask_size_between
 from .common import observations
 
@@ -38,6 +38,17 @@ DAILY_FACTOR = 0.9
 OBS_OUT = ["time", "nodes", "weights", "total"]
 
 
+def in_batch_steps() -> "Column":
+    """Rows that some batch-run step window (no look-back) can hold."""
+    return window_filter(BATCH_FIRST_STEP, BATCH_STEPS, BATCH_STEP_S, BATCH_WINDOW_S)
+
+
+def in_stream_batches() -> "Column":
+    """Rows that some streaming batch window (with look-backs) can hold."""
+    return window_filter(STREAM_FIRST_BATCH, STREAM_BATCHES, STREAM_BATCH_S, STREAM_WINDOW_S,
+                         DAILY_LOOKBACKS, DAY_S)
+
+
 def decayed_steps(obs: DataFrame) -> DataFrame:
     """Observations in every batch-run step window (no look-back), w = decay."""
     rows = assign_steps(obs, BATCH_FIRST_STEP, BATCH_STEPS, BATCH_STEP_S, BATCH_WINDOW_S)
