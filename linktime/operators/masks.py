@@ -13,21 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def mask_states(masks: DataFrame, states: DataFrame, mask_col: str = "nodes") -> DataFrame:
+def mask_states(masks: DataFrame, states: DataFrame, mask_col: str = "nodes", keys=()) -> DataFrame:
     """Distinct masks with ``ks``/``thetas`` aligned to the mask.
 
-    ``states``: node, k, theta.  When a link of the mask has no state, ks and
-    thetas are null and ``missing`` is true.
+    ``states``: node, k, theta (plus ``keys``, e.g. a state time, when masks
+    are matched to different state tables).  When a link of the mask has no
+    state, ks and thetas are null and ``missing`` is true.
     """
-    m = masks.select(mask_col).distinct()
-    ex = m.select(mask_col, F.posexplode(mask_col).alias("_pos", "node"))
-    j = ex.join(states.select("node", "k", "theta"), "node", "left")
-    g = j.groupBy(mask_col).agg(
+    keys = list(keys)
+    m = masks.select(*keys, mask_col).distinct()
+    ex = m.select(*keys, mask_col, F.posexplode(mask_col).alias("_pos", "node"))
+    j = ex.join(states.select(*keys, "node", "k", "theta"), keys + ["node"], "left")
+    g = j.groupBy(*keys, mask_col).agg(
         F.array_sort(F.collect_list(F.struct("_pos", "k", "theta"))).alias("_s"),
         F.count("k").alias("_have"))
     missing = F.col("_have") < F.size(mask_col)
     return g.select(
-        mask_col,
+        *keys, mask_col,
         F.when(~missing, F.transform("_s", lambda s: s["k"])).alias("ks"),
         F.when(~missing, F.transform("_s", lambda s: s["theta"])).alias("thetas"),
         missing.alias("missing"))
