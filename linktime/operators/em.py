@@ -21,11 +21,12 @@ from .mstep import PRIOR_STRENGTH, smoothed_mle, sufficient_stats
 from .sampling import split_totals
 
 
-def link_values(samples: DataFrame) -> DataFrame:
-    """(node, x, w) for every link of every sample."""
-    s = samples.select("w", F.explode("samples").alias("parts"), "nodes")
-    return s.select("w", F.explode(F.arrays_zip(F.col("nodes").alias("node"), F.col("parts").alias("x"))).alias("e")) \
-        .select(F.col("e.node").alias("node"), F.col("e.x").alias("x"), "w")
+def link_values(samples: DataFrame, keys=()) -> DataFrame:
+    """(keys..., node, x, w) for every link of every sample."""
+    keys = list(keys)
+    s = samples.select(*keys, "w", F.explode("samples").alias("parts"), "nodes")
+    e = F.explode(F.arrays_zip(F.col("nodes").alias("node"), F.col("parts").alias("x"))).alias("e")
+    return s.select(*keys, "w", e).select(*keys, F.col("e.node").alias("node"), F.col("e.x").alias("x"), "w")
 
 
 def m_step(samples: DataFrame, prior: DataFrame, strength: float = PRIOR_STRENGTH) -> DataFrame:
@@ -56,14 +57,17 @@ def em_iteration(weighted: DataFrame, state: DataFrame, prior: DataFrame, n_samp
     """(full_state, samples, new_states) after one iteration.
 
     ``weighted``: observations with ``w``; ``state``: node, k, theta;
-    ``prior``: node, k0, theta0 (smoothing target).
+    ``prior``: node, k0, theta0 (smoothing target).  The samples are cached
+    for the diagnostics of this iteration (they are reproducible from the
+    seeds if a cached block is lost); the new full state is written to the
+    checkpoint folder, which also cuts the lineage for the next iteration.
+    Callers unpersist the samples when done.
     """
-    samples = e_step(weighted, state, n_samples)
-    if checkpoint:
-        samples = samples.checkpoint()
+    samples = e_step(weighted, state, n_samples).persist()
     new = m_step(samples, prior, strength)
     full = carry_forward_nodes(state, new)
     if checkpoint:
+        full = full.persist()
         full = full.checkpoint()
     return full, samples, new
 

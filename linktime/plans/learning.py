@@ -72,3 +72,21 @@ def complete_loglik(spark: SparkSession, base_dir: str) -> DataFrame:
     j = vals.join(prior_table(spark, base_dir), "node")
     ll = gamma_log_pdf(F.col("x"), F.col("k0"), F.col("theta0"))
     return j.select("time", "node", "x", ll.alias("loglik")).withColumn("flag", F.coalesce(is_nonfinite("loglik"), F.lit(True)))
+
+
+def link_time_quantiles_approx(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per link and hour of day, approximate 10th, 50th and 90th percentiles
+    of single-link travel time (rank error about n / accuracy).  The
+    percentile sketch aggregates map-side, so a busy link costs one sketch
+    per task rather than a list of its values."""
+    from ..sources import tables
+    obs = tables.slice_observations(spark, base_dir).distinct().filter(F.size("nodes") == 1)
+    w = F.when(F.col("weights").isNull(), F.lit(1.0)).otherwise(F.try_element_at("weights", F.lit(1)))
+    vals = (obs.withColumn("_w", w)
+            .filter((F.col("_w") > 0) & (F.col("_w") <= 1) & (F.col("total") > 0) & (F.col("total") <= 600))
+            .select(F.col("nodes")[0].alias("node"), F.hour("time").alias("hour"),
+                    (F.col("total") / F.col("_w")).alias("x")))
+    q = F.percentile_approx("x", [0.1, 0.5, 0.9], accuracy)
+    agg = vals.groupBy("node", "hour").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    return agg.select("node", F.col("hour").cast("int"), "n", F.col("_q")[0].alias("q10"),
+                      F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q90"))
