@@ -60,7 +60,9 @@ def digamma(x) -> Column:
         - zi2 * (F.lit(1.0 / 120.0)
                  - zi2 * (F.lit(1.0 / 252.0)
                           - zi2 * (F.lit(1.0 / 240.0)
-                                   - zi2 * F.lit(1.0 / 132.0))))
+                                   - zi2 * (F.lit(1.0 / 132.0)
+                                            - zi2 * (F.lit(691.0 / 32760.0)
+                                                     - zi2 * F.lit(1.0 / 12.0))))))
     )
     return F.log(z) - F.lit(0.5) * zi - series - recur
 
@@ -82,7 +84,8 @@ def trigamma(x) -> Column:
                  - zi2 * (F.lit(1.0 / 30.0)
                           - zi2 * (F.lit(1.0 / 42.0)
                                    - zi2 * (F.lit(1.0 / 30.0)
-                                            - zi2 * F.lit(5.0 / 66.0)))))
+                                            - zi2 * (F.lit(5.0 / 66.0)
+                                                     - zi2 * F.lit(691.0 / 2730.0))))))
     )
     return series + recur
 
