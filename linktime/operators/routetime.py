@@ -1,11 +1,12 @@
 """Score observed route times against the route-time distribution.
 
 The distribution of a weighted route time (``functions.mixture``) has no
-closed form, so it is evaluated in numpy inside ``mapInPandas``.  Rows stay in
-their partitions (no shuffle, so a mask shared by a third of all rows is
-spread over all tasks); inside an Arrow batch the rows are grouped by their
-(shapes, scales) so the mixture weights are computed once per distinct mask
-and state and evaluated for all its rows at once.
+closed form, so it is evaluated in numpy inside ``mapInPandas``.  Rows are
+dealt round-robin over the cores first (``spread``), never grouped by mask, so
+a mask shared by a third of all rows is spread over all tasks; inside an Arrow
+batch the rows are grouped by their (shapes, scales) so the mixture weights
+are computed once per distinct mask and state and evaluated for all its rows
+at once.
 """
 
 from __future__ import annotations
@@ -66,4 +67,12 @@ def score_route_times(df: DataFrame, value_col: str = "total", log_pdf: bool = T
         for pdf in batches:
             yield _evaluate(pdf, value_col, log_pdf, percentile)
 
-    return df.mapInPandas(run, schema)
+    return spread(df).mapInPandas(run, schema)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over at least twice the cluster's cores before
+    heavy per-row Python work, so a small or coalesced input still uses every
+    core and a hot key cannot pile up in one task."""
+    n = 2 * df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n)
