@@ -93,9 +93,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one input table: new files under ``base_dir`` named
-    ``<name>.parquet`` (or files inside such a folder) are picked up as they land."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Streaming read of one input table: files under ``base_dir`` named
+    ``<name>.parquet`` or ``<name>*.parquet`` (later deliveries) are picked up
+    as they land, oldest first."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(base_dir)
