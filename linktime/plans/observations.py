@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +45,9 @@ def ingest_observation_slices(spark: SparkSession, base_dir: str, out_dir: str |
     """Check stored observation rows, file valid ones by slice and quarantine
     the rest; returns the filed and quarantined rows as written."""
     out_dir = out_dir or fresh_dir(spark, "ingest_observation_slices")
-    file_checked_observations(check_observation_rows(spark, base_dir), out_dir)
+    checked = check_observation_rows(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    file_checked_observations(checked, out_dir)
+    checked.unpersist()
     return read_filed_observations(spark, out_dir)
 
 

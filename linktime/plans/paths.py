@@ -9,6 +9,7 @@ lists.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -194,7 +195,9 @@ def prepare_slice_observations(spark: SparkSession, base_dir: str, out_dir: str
     date.  Returns the filed observations as written."""
     out_dir = out_dir or fresh_dir(spark, "prepare_slice_observations")
     raw = tables.raw_paths(spark, base_dir)
-    conv = convert_paths(spark, base_dir, raw.dropDuplicates(["path_id"]))
+    # The conversion feeds three outputs; keep it once (spilling to disk)
+    # instead of recomputing the joins and explodes for each.
+    conv = convert_paths(spark, base_dir, raw.dropDuplicates(["path_id"])).persist(StorageLevel.MEMORY_AND_DISK)
     good = conv.filter(F.col("reason").isNull()).select(*PREPARED_COLUMNS)
     write_partitioned(good, f"{out_dir}/observations", ["feed", "nid", "net_type", "date", "slice"], ["time"])
     write_table(conv.filter(F.col("reason").isNotNull()).select("path_id", "feed", "date", "reason"),
@@ -206,6 +209,7 @@ def prepare_slice_observations(spark: SparkSession, base_dir: str, out_dir: str
                   F.sum(F.col("reason").isNotNull().cast("int")).cast("bigint").alias("n_rejected")),
                   ["feed", "date"], "full_outer"))
     write_table(report, f"{out_dir}/report")
+    conv.unpersist()
     return read_back(spark, f"{out_dir}/observations", PREPARED_SCHEMA).select(*PREPARED_COLUMNS)
 
 

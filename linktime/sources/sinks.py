@@ -41,9 +41,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def write_partitioned(df: DataFrame, path: str, partition_cols, sort_cols=None) -> None:
     """Write parquet partitioned by ``partition_cols``; a rerun replaces only
     the partitions it writes (dynamic partition overwrite)."""
-    # One writer task per output partition keeps the file count at one per
-    # folder; rows inside are sorted for locality of later scans.
-    w = df.repartition(*partition_cols).sortWithinPartitions(*partition_cols, *(sort_cols or []))
+    # Range partitioning on the folder key (then the sort columns) gives each
+    # writer a contiguous run of folders, so most folders get one file, and a
+    # folder holding a large share of the rows is split over several writers
+    # by its sort columns instead of landing in one task.  The writer count is
+    # explicit so that adaptive execution does not merge all writers into one
+    # task that would create every folder in turn.
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    keys = [*partition_cols, *(sort_cols or [])]
+    w = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     (w.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
