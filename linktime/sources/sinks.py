@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -46,13 +47,17 @@ def write_partitioned(df: DataFrame, path: str, partition_cols, sort_cols=None)
     # folder holding a large share of the rows is split over several writers
     # by its sort columns instead of landing in one task.  The writer count is
     # explicit so that adaptive execution does not merge all writers into one
-    # task that would create every folder in turn.
+    # task that would create every folder in turn.  The input is kept (with
+    # spill to disk) while written, because the range bounds are sampled from
+    # it in a separate pass.
     spark = df.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     keys = [*partition_cols, *(sort_cols or [])]
-    w = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    w = kept.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     (w.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
+    kept.unpersist()
 
 
 def write_table(df: DataFrame, path: str) -> None:
