@@ -20,6 +20,23 @@ import numpy as np
 from .special import gammainc_lower, lgamma, logsumexp
 
 _CHUNK = 1024
+# Series longer than this are convolved by FFT (O(n log n)) instead of
+# directly (O(n^2)).
+_DIRECT_MAX = 512
+# FFT convolution carries an absolute error of about 1e-16 * n of the
+# largest weight; weights below this fraction of the largest are treated as
+# noise by the density, which falls back to direct convolution when they
+# could matter.
+_FFT_FLOOR = 1e-9
+
+
+def _convolve_head(a: np.ndarray, b: np.ndarray, n: int, exact: bool) -> np.ndarray:
+    """First ``n`` terms of the linear convolution of ``a`` and ``b``."""
+    if exact or n <= _DIRECT_MAX:
+        return np.convolve(a, b)[:n]
+    size = 1 << (2 * n - 1).bit_length()
+    out = np.fft.irfft(np.fft.rfft(a, size) * np.fft.rfft(b, size), size)[:n]
+    return np.maximum(out, 0.0)
 
 
 def _nb_pmf(k: float, q: float, n_terms: int) -> np.ndarray:
@@ -32,8 +49,13 @@ def _nb_pmf(k: float, q: float, n_terms: int) -> np.ndarray:
     return np.exp(logp)
 
 
-def mixture_weights(ks, scales, y_max: float | None = None, tol: float = 1e-12, max_terms: int = 2_000_000):
-    """(rho, b1, p) with p[N] the weight of Gamma(rho + N, b1)."""
+def mixture_weights(ks, scales, y_max: float | None = None, tol: float = 1e-12, max_terms: int = 2_000_000,
+                    exact: bool = False):
+    """(rho, b1, p) with p[N] the weight of Gamma(rho + N, b1).
+
+    Unless ``exact``, long series are convolved by FFT; their weights are then
+    accurate to about 1e-14 of the largest weight, not relative to their own
+    size (see ``log_pdf`` for how the density guards against that)."""
     ks = np.asarray(ks, dtype=float)
     scales = np.asarray(scales, dtype=float)
     b1 = float(scales.min())
@@ -52,7 +74,7 @@ def mixture_weights(ks, scales, y_max: float | None = None, tol: float = 1e-12,
         p[0] = 1.0
         for k, qi in zip(ks, q):
             if qi > 0.0:
-                p = np.convolve(p, _nb_pmf(k, qi, n_terms))[:n_terms]
+                p = _convolve_head(p, _nb_pmf(k, qi, n_terms), n_terms, exact)
         # The weights end in a geometric tail with ratio at most q_max, so the
         # mass left out is about p[-1] * q_max / (1 - q_max).
         left_out = p[-1] * q_max / (1.0 - q_max) if q_max > 0 else 0.0
@@ -61,24 +83,43 @@ def mixture_weights(ks, scales, y_max: float | None = None, tol: float = 1e-12,
         n_terms = min(max_terms, int(n_terms * 1.5) + 1)
 
 
-def log_pdf(ks, scales, ys) -> np.ndarray:
-    """log density of Y at each y (-inf for y <= 0)."""
-    ys = np.asarray(ys, dtype=float)
-    out = np.full(ys.shape, -np.inf)
-    ok = np.isfinite(ys) & (ys > 0)
-    if not ok.any():
-        return out
-    rho, b1, p = mixture_weights(ks, scales, float(ys[ok].max()))
+def _log_pdf_with(rho: float, b1: float, p: np.ndarray, yv: np.ndarray) -> np.ndarray:
     nz = np.nonzero(p > 0)[0]
     shape = rho + nz
     with np.errstate(divide="ignore"):
         base = np.log(p[nz]) - lgamma(shape) - shape * np.log(b1)
-    yv = ys[ok]
     res = np.empty(yv.shape)
     for s in range(0, len(yv), _CHUNK):
         y = yv[s:s + _CHUNK, None]
         terms = base[None, :] + (shape[None, :] - 1.0) * np.log(y) - y / b1
         res[s:s + _CHUNK] = logsumexp(terms, axis=1)
+    return res
+
+
+def log_pdf(ks, scales, ys) -> np.ndarray:
+    """log density of Y at each y (-inf for y <= 0)."""
+    ys = np.asarray(ys, dtype=float)
+    out = np.full(ys.shape, -np.inf)
+    ok = np.isfinite(ys) & (ys > 0)
+    if not ok.any():
+        return out
+    y_max = float(ys[ok].max())
+    rho, b1, p = mixture_weights(ks, scales, y_max)
+    yv = ys[ok]
+    if len(p) <= _DIRECT_MAX:
+        out[ok] = _log_pdf_with(rho, b1, p, yv)
+        return out
+    # FFT weights: drop those at noise level.  Each dropped weight is below
+    # floor and every Gamma(rho + N, b1) density at y sums over N to at most
+    # 1 / b1, so the dropped part adds less than floor / b1 to the density.
+    # Where that bound is not 1000 times below the density found (a y far in
+    # a tail), the value is recomputed from directly convolved weights.
+    floor = _FFT_FLOOR * float(p.max())
+    res = _log_pdf_with(rho, b1, np.where(p >= floor, p, 0.0), yv)
+    unsure = ~(res > np.log(1e3 * floor / b1))
+    if unsure.any():
+        rho, b1, p = mixture_weights(ks, scales, y_max, exact=True)
+        res[unsure] = _log_pdf_with(rho, b1, p, yv[unsure])
     out[ok] = res
     return out
 

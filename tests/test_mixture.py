@@ -42,3 +42,18 @@ def test_density_integrates_to_one():
     ys = np.linspace(0.01, 400, 40000)
     dens = np.exp(log_pdf([2.0, 0.5, 1.2], [3.0, 40.0, 6.0], ys))
     assert np.trapezoid(dens, ys) == pytest.approx(1.0, abs=2e-3)
+
+
+def test_long_series_match_direct_convolution():
+    # One light link (small scale) makes thousands of series terms; the FFT
+    # weights, with their fallback in the tails, must give the same density
+    # and distribution function as directly convolved weights.
+    from linktime.functions.mixture import _log_pdf_with
+    ks, scales = np.array([1.3, 0.7, 2.0]), np.array([0.05, 30.0, 12.0])
+    ys = np.array([0.5, 20.0, 60.0, 150.0, 400.0])
+    rho, b1, p = mixture_weights(ks, scales, ys.max(), exact=True)
+    assert len(p) > 2000
+    assert np.allclose(log_pdf(ks, scales, ys), _log_pdf_with(rho, b1, p, ys), atol=1e-6, rtol=1e-8)
+    m = np.arange(len(p))
+    direct = [float(np.sum(p * gammainc_lower(rho + m, np.full(len(p), y / b1)))) for y in ys]
+    assert np.allclose(cdf(ks, scales, ys), direct, atol=1e-6)
