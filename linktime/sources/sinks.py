@@ -8,7 +8,6 @@ temporary folder would not survive the loss of that machine.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -19,15 +18,13 @@ from pyspark.sql import types as T
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session.
 
-    Only a local-mode session (driver and executors on one machine) without
-    the setting gets a fresh local folder; a cluster must name a shared one.
+    Without ``spark.checkpoint.dir`` a folder in the session's warehouse is
+    used, which a cluster shares as well.
     """
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        d = tempfile.mkdtemp(prefix="linktime-checkpoint-")
+        d = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", d)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(d)
@@ -60,6 +57,17 @@ def write_partitioned(df: DataFrame, path: str, partition_cols, sort_cols=None)
     kept.unpersist()
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Later steps neither recompute it nor depend on the executors that made it,
+    and Spark knows its true size when it chooses a join.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 

@@ -76,3 +76,16 @@ def test_trip_errors_have_no_statistics(spark, sf001):
     ok = t.filter(F.col("error").isNull()).collect()
     for r in ok:
         assert 0.0 <= r.percentile <= 1.0 and r.tt_stddev > 0
+
+
+def test_link_numbers_are_ranks_on_a_large_network(spark, tmp_path):
+    """Numbers taken through a job that keeps only some columns still rank every link."""
+    n = 400_000
+    ids = spark.range(n).selectExpr("concat(abs(hash(id)) % 90000, ':', id) AS link_id")
+    (ids.selectExpr("link_id", "108 AS nid", "'arterial' AS net_type", "100.0D AS length", "10.0D AS speed_limit",
+                    "'' AS street_name", "1 AS lanes", "timestamp_ntz'2030-03-04 00:00:00' AS updated_at")
+     .write.parquet(f"{tmp_path}/road_links.parquet"))
+    got = links.link_prior_states(spark, str(tmp_path)).select("node", "link_id").toPandas()
+    want = sorted(r.link_id for r in ids.collect())
+    assert list(got.sort_values("node").link_id) == want
+    assert sorted(got.node) == list(range(n))
