@@ -33,7 +33,7 @@ BANDS, ROWS = 40, 6
 BATCH = 30
 MISS = 1e-6
 #: Nodes of a band that are compared at a time.
-BLOCK = 256
+BLOCK = 1000
 #: Most ids (8 bytes each) that are sent to every task.
 SENT_IDS = 2_000_000
 

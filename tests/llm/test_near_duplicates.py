@@ -43,7 +43,7 @@ def docs():
     return [(3 * i + 5, t) for i, t in enumerate(out)]
 
 
-@pytest.mark.parametrize("block", [256, 7])
+@pytest.mark.parametrize("block", [1000, 7])
 def test_components_equal_all_pairs(spark, docs, block, monkeypatch):
     monkeypatch.setattr(nd, "BLOCK", block)
     df = spark.createDataFrame(docs, "doc_id long, text string")
