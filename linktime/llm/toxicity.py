@@ -108,12 +108,13 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 10) -> np.nd
 def train(x: np.ndarray, labels: np.ndarray, rounds: int = 400, decay: float = 1e-4) -> np.ndarray:
     """Weights (the last is the constant) of a logistic regression on soft labels."""
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    weights, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
-    step = 4 / max(1.0, (x ** 2).sum(1).mean())
+    weights, speed = np.zeros((2, x.shape[1]), np.float32)  # as x, which would be copied each time else
+    step = np.float32(4 / max(1.0, float((x ** 2).sum(1).mean())))
+    labels, decay = labels.astype(np.float32), np.float32(decay)
     for _ in range(rounds):
         error = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))) - labels
-        speed = 0.9 * speed - step * (x.T @ error / len(x) + decay * weights)
-        weights += speed
+        speed = np.float32(0.9) * speed - step * (x.T @ error / np.float32(len(x)) + decay * weights)
+        weights = weights + speed
     return weights
 
 
