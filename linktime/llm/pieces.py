@@ -18,7 +18,10 @@ import heapq
 import math
 import os
 from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -31,7 +34,11 @@ MODEL = "piece_bpe_32k.model"
 #: Segmentations returned of each text, the best included.
 N_BEST = 3
 #: Words whose segmentations a task keeps.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 500_000
+#: Words of up to so many characters are segmented together, so many at a time.
+SHORT, TOGETHER = 64, 2000
+#: Losses below this are rounding errors.
+EQUAL = 5e-7
 BYTE_SCORE = -12.0
 
 ALTERNATIVES = "array<struct<score:double,changes:array<struct<word:int,ids:array<int>>>>>"
@@ -57,41 +64,119 @@ def load(path: str) -> dict:
             raw.append(text.encode())
             if " " not in text[1:]:
                 scores[text] = (-math.log(2 - model.get_score(i)) - spread, i)
-    return {"scores": scores, "bytes": single, "raw": raw, "longest": max(map(len, scores))}
+    texts = sorted(scores, key=len)
+    keys = np.concatenate([list(hashes(code_points(list(same), size)))[-1][0] for size, same in groupby(texts, len)])
+    order = np.argsort(keys)
+    # Most substrings are no piece; a bit for the start of each hash tells so fast.
+    maybe = np.zeros(1 << 20, bool)
+    maybe[keys >> np.uint64(44)] = True
+    table = [maybe, keys[order], *(np.array([scores[texts[i]][k] for i in order]) for k in (0, 1))]
+    return {"scores": scores, "bytes": single, "raw": raw, "longest": len(texts[-1]), "table": table}
 
 
-def n_best(word: str, model: dict, n: int) -> list[tuple[float, list[int]]]:
-    """The ``n`` best segmentations of a word as (score, ids), best first."""
-    scores, longest = model["scores"], model["longest"]
-    best = [0.0] + [-math.inf] * len(word)
-    into: list[list] = [[] for _ in range(len(word) + 1)]
-    for start in range(len(word)):
+def code_points(words: list[str], size: int) -> np.ndarray:
+    """A column of ``size`` characters for each word, zeros after its end."""
+    whole = "".join([w.ljust(size, "\0") for w in words])
+    return np.frombuffer(whole.encode("utf-32-le"), np.uint32).reshape(-1, size).T
+
+
+def hashes(chars: np.ndarray) -> Iterator[np.ndarray]:
+    """For each length from 1, the hashes of all substrings by their start."""
+    found = np.zeros(chars.shape, np.uint64)
+    for size in range(1, len(chars) + 1):
+        found = (found[:len(chars) - size + 1] + chars[size - 1:] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        yield found
+
+
+def best_of(words: list[str], model: dict) -> list[tuple[bytes, float, float]]:
+    """(ids, score, loss of the second best) for words of similar length.
+
+    The same passes as in ``segmentations``, over all words at once: forward for
+    the best scores, then backward along the pieces that lose nothing.
+    """
+    maybe, keys, key_scores, key_ids = model["table"]
+    chars = code_points(words, max(map(len, words)))
+    size, n = chars.shape
+    reach = min(size, model["longest"])
+    # By end and length of a piece.
+    scores, ids = np.full((size + 1, reach, n), -np.inf), np.zeros((size + 1, reach, n), np.int32)
+    for k, found in zip(range(reach), hashes(chars)):
+        hit = maybe[found >> np.uint64(44)]
+        at = np.minimum(np.searchsorted(keys, found[hit]), len(keys) - 1)
+        scores[k + 1:, k][hit] = np.where(keys[at] == found[hit], key_scores[at], -np.inf)
+        ids[k + 1:, k][hit] = key_ids[at]
+    # A character without a piece stands as a negative id until the end.
+    bare = np.isinf(scores[1:, 0])
+    n_bytes = 1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF).astype(int)
+    scores[1:, 0] = np.where(bare, BYTE_SCORE * n_bytes, scores[1:, 0])
+    ids[1:, 0] = np.where(bare, -1 - chars.astype(np.int32), ids[1:, 0])
+
+    every = np.arange(n)
+    best, step, second = np.zeros((size + 1, n)), np.zeros((size + 1, n), int), np.full((size + 1, n), np.inf)
+    for end in range(1, size + 1):
+        k = min(end, reach)
+        ways = best[end - k:end][::-1] + scores[end, :k]
+        best[end] = ways.max(0)
+        loss = best[end] - ways
+        step[end] = k - (loss < EQUAL)[::-1].argmax(0)
+        loss[step[end] - 1, every] = np.inf
+        second[end] = loss.min(0)
+    at = np.array([len(w) for w in words])
+    total, least, path = best[at, every], np.full(n, np.inf), []
+    while at.any():
+        least = np.minimum(least, second[at, every])
+        path.append(np.where(at > 0, ids[at, step[at, every] - 1, every], np.iinfo(np.int32).min))
+        at = at - step[at, every]
+    path = np.array(path[::-1]).T
+    used = path > np.iinfo(np.int32).min
+    flat, ends = path[used].tobytes(), 4 * used.sum(1).cumsum()
+    out = [flat[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+    for i in np.flatnonzero((used & (path < 0)).any(1)):
+        whole = [[k] if k >= 0 else [model["bytes"][b] for b in chr(-1 - k).encode()] for k in array("i", out[i])]
+        out[i] = array("i", chain.from_iterable(whole)).tobytes()
+    return list(zip(out, total.tolist(), least.tolist()))
+
+
+def segmentations(word: str, model: dict) -> Iterator[tuple[float, list[int], float]]:
+    """All segmentations of a word, best first, as (score, ids, what the next
+    one loses against the best)."""
+    scores, longest, size = model["scores"], model["longest"], len(word)
+    best = [0.0] + [-math.inf] * size
+    into: list[list] = [[] for _ in range(size + 1)]
+    for start in range(size):
         reached = best[start]
-        for end in range(start + 1, min(start + longest, len(word)) + 1):
+        for end in range(start + 1, min(start + longest, size) + 1):
             if found := scores.get(word[start:end]):
-                into[end].append((start, found[0], (found[1],)))
-                best[end] = max(best[end], reached + found[0])
+                score = found[0]
+                into[end].append((start, score, found))
+                if reached + score > best[end]:
+                    best[end] = reached + score
         if word[start] not in scores:
-            ids = tuple(model["bytes"][b] for b in word[start].encode())
-            into[start + 1].append((start, BYTE_SCORE * len(ids), ids))
-            best[start + 1] = max(best[start + 1], reached + BYTE_SCORE * len(ids))
+            ids = [model["bytes"][b] for b in word[start].encode()]
+            score = BYTE_SCORE * len(ids)
+            into[start + 1].append((start, score, (score, *ids)))
+            best[start + 1] = max(best[start + 1], reached + score)
     # Among equal scores the one nearest to the start goes first; else all the
     # orders of a run's pieces would be followed side by side.
-    queue, count, out = [(0.0, len(word), 0, 0.0, None)], 0, []
-    while queue and len(out) < n:
+    queue, count, top = [(0.0, size, 0, 0.0, None)], 0, best[-1]
+    while queue:
         _, at, _, behind, tail = heapq.heappop(queue)
         if not at:
             ids = []
             while tail:
-                ids += tail[0]
+                ids += tail[0][1:]
                 tail = tail[1]
-            out.append((behind, ids))
+            yield behind, ids, queue[0][0] if queue else math.inf
             continue
         for start, score, piece in into[at]:
             count += 1
-            loss = round(best[-1] - best[start] - score - behind, 6)
+            loss = round(top - best[start] - score - behind, 6)
             heapq.heappush(queue, (loss, start, count, score + behind, (piece, tail)))
-    return out
+
+
+def n_best(word: str, model: dict, n: int) -> list[tuple[float, list[int]]]:
+    """The ``n`` best segmentations of a word as (score, ids), best first."""
+    return [found[:2] for found in islice(segmentations(word, model), n)]
 
 
 class Encoder:
@@ -99,32 +184,36 @@ class Encoder:
 
     def __init__(self, model: dict, n: int):
         self.model, self.n, self.known = model, n, {}
+        self.ways = lru_cache(KEPT_WORDS // 10)(lambda word: n_best(" " + word, model, n))
 
-    def word(self, word: str) -> tuple:
-        """(ids as bytes, score, loss of the second best, all segmentations)"""
+    def meet(self, texts: list[str]) -> None:
+        """Segment the words of ``texts`` that are new."""
         if len(self.known) >= KEPT_WORDS:
             self.known.clear()
-        found = n_best(" " + word, self.model, self.n)
-        loss = found[0][0] - found[1][0] if len(found) > 1 else math.inf
-        self.known[word] = held = (array("i", found[0][1]).tobytes(), found[0][0], loss, found)
-        return held
+        new = sorted({w for t in texts for w in t.split(" ")} - self.known.keys(), key=len)
+        short = bisect_left(new, SHORT, key=len)
+        for k in range(0, short, TOGETHER):
+            part = new[k:min(k + TOGETHER, short)]
+            self.known.update(zip(part, best_of([" " + w for w in part], self.model)))
+        for word in new[short:]:
+            score, ids, loss = next(segmentations(" " + word, self.model))
+            self.known[word] = (array("i", ids).tobytes(), score, loss)
 
     def text(self, text: str) -> tuple[np.ndarray, float, list]:
-        """(ids, score, alternatives): the best segmentation, and the next ones
-        as the words that they segment otherwise."""
-        known = self.known
-        words = [known.get(w) or self.word(w) for w in text.split(" ")]
-        ids = np.frombuffer(b"".join([w[0] for w in words]), np.int32)
-        total = sum(w[1] for w in words)
+        """(ids, score, alternatives) of a text that was met: the best
+        segmentation, and the next ones as the words that they segment otherwise."""
+        words = text.split(" ")
+        ids, scores, losses = zip(*[self.known[w] for w in words])
+        total = sum(scores)
         # The next best n - 1 only change words whose own loss is among the n - 1 smallest.
         mixes = [(0.0, ())]
-        for i in heapq.nsmallest(self.n - 1, range(len(words)), key=lambda i: words[i][2]):
-            first = words[i][3][0][0]
-            ways = [(loss + first - score, (*changes, (i, other)) if k else changes)
-                    for loss, changes in mixes for k, (score, other) in enumerate(words[i][3])]
+        for i in heapq.nsmallest(self.n - 1, range(len(words)), key=losses.__getitem__):
+            ways = [(loss + scores[i] - score, (*changes, (i, other)) if k else changes)
+                    for k, (score, other) in enumerate(self.ways(words[i])) for loss, changes in mixes]
             mixes = heapq.nsmallest(self.n, ways, key=lambda way: way[0])
-        return ids, total, [{"score": total - loss, "changes": [{"word": i, "ids": other} for i, other in sorted(changes)]}
-                            for loss, changes in mixes[1:]]
+        return np.frombuffer(b"".join(ids), np.int32), total, [
+            {"score": total - loss, "changes": [{"word": i, "ids": other} for i, other in sorted(changes)]}
+            for loss, changes in mixes[1:]]
 
 
 def encode(docs: DataFrame, path: str, n: int = N_BEST) -> DataFrame:
@@ -139,6 +228,7 @@ def encode(docs: DataFrame, path: str, n: int = N_BEST) -> DataFrame:
         for rows in batches:
             for k in range(0, len(rows), 500):
                 part = rows[k:k + 500]
+                encoder.meet([t for t in part.text if t is not None])
                 out = [encoder.text(t) if t is not None else (None, None, None) for t in part.text]
                 yield pd.DataFrame({"doc_id": part.doc_id.astype("Int64").array, "ids": [o[0] for o in out],
                                     "score": [o[1] for o in out], "alternatives": [o[2] for o in out]})

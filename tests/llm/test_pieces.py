@@ -3,6 +3,7 @@
 import itertools
 import math
 
+import numpy as np
 import pytest
 
 from linktime.llm import pieces
@@ -34,10 +35,20 @@ def test_n_best_are_the_best_of_all(model, word):
 def test_n_best_of_a_text(model):
     text = "ab the cd"
     whole = sorted((sum(w[0] for w in ways) for ways in itertools.product(*(every(" " + w, model) for w in text.split(" ")))), reverse=True)
-    _, score, others = pieces.Encoder(model, 5).text(text)
+    encoder = pieces.Encoder(model, 5)
+    encoder.meet([text])
+    _, score, others = encoder.text(text)
     assert all(math.isclose(a, b) for a, b in zip([score, *(o["score"] for o in others)], whole[:5]))
 
 
+def test_words_together_and_alone(model):
+    words = [" ", " the", " aaaaaa", " thation", " ét\n😀é", " \x00", " a.b,c\r\n", " " + "ab" * 25]
+    for word, (ids, score, loss) in zip(words, pieces.best_of(words, model)):
+        alone = next(pieces.segmentations(word, model))
+        assert np.frombuffer(ids, np.int32).tolist() == alone[1]
+        assert math.isclose(score, alone[0]) and math.isclose(loss, alone[2], abs_tol=1e-5)
+
+
 def test_round_trip(spark):
     texts = ["Hello world", "", " ", "  two  spaces ", "tab\tand\nline\r\n", "▁ mark ▁", "日本語 😀 \x00", None, "x" * 5000, "Hello world"]
     df = spark.createDataFrame([(i if i else None, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
