@@ -49,18 +49,22 @@ class Accumulator:
 
 def row_key(cols=OBSERVATION_COLUMNS):
     """A 256-bit hash of a row's raw content: equal rows get equal keys."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), exact), 256)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
 def last_commit_before(spark: SparkSession, out_dir: str, batch_id: int):
-    commits = _read_or_none(spark, f"{out_dir}/_commits")
+    commits = read_if_any(spark, f"{out_dir}/_commits")
     if commits is None:
         return None
     return commits.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
@@ -70,7 +74,7 @@ def _merge(spark: SparkSession, out_dir: str, acc: Accumulator, contrib: DataFra
            prev_id) -> None:
     parts = [contrib]
     if prev_id is not None:
-        prev = _read_or_none(spark, f"{out_dir}/{acc.name}/v={prev_id}")
+        prev = read_if_any(spark, f"{out_dir}/{acc.name}/v={prev_id}")
         if prev is not None:
             parts.append(prev.select(*contrib.columns))
     merged = parts[0]
@@ -87,7 +91,7 @@ def file_micro_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_d
     keyed = batch.withColumn(ROW_KEY, row_key()).dropDuplicates([ROW_KEY])
     earlier = []
     for sub in ("observations", "quarantine"):
-        d = _read_or_none(spark, f"{out_dir}/{sub}")
+        d = read_if_any(spark, f"{out_dir}/{sub}")
         if d is not None:
             earlier.append(d.filter(F.col("batch_id") < batch_id).select(ROW_KEY, "slice"))
     new = keyed
@@ -134,7 +138,7 @@ def filed_rows(spark: SparkSession, out_dir: str) -> DataFrame:
         "error", F.lit(None).cast("string"))
     cols = OBSERVATION_COLUMNS + ["error"]
     out = good.select(*cols)
-    bad = _read_or_none(spark, f"{out_dir}/quarantine")
+    bad = read_if_any(spark, f"{out_dir}/quarantine")
     if bad is not None:
         out = out.unionByName(bad.select(*cols))
     return out

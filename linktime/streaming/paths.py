@@ -1,43 +1,30 @@
 """Continuous conversion of delivered paths into slice observations.
 
-Paths arrive in ``received_at`` order, some up to four days after the trip,
-and a path may be delivered more than once (an exact copy).  The stream drops
-copies with a watermark of four days on ``received_at`` (copies share their
-arrival time, so the deduplication state only spans that horizon), and each
-micro-batch converts its paths with the batch conversion rules, files valid
-observations under ``observations/batch_id=N`` partitioned by slice and
-failing paths under ``quarantine/batch_id=N``.  A path id already filed by an
-earlier micro-batch is skipped, so restarts and replays add nothing twice.
+Paths arrive in files of any order, some days after the trip, and a path may be
+delivered more than once (an exact copy).  Each micro-batch converts its paths
+with the batch conversion rules, files valid observations under
+``observations/batch_id=N`` partitioned by slice and failing paths under
+``quarantine/batch_id=N``.  A path id already filed by an earlier micro-batch is
+skipped, however old it is, so late files lose nothing and copies, restarts and
+replays add nothing twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..plans.paths import PREPARED_COLUMNS, PREPARED_SCHEMA, convert_paths
 from ..sources import tables
 from ..sources.sinks import fresh_dir
-
-LATE_HORIZON = "4 days"
-
-
-def _earlier_ids(spark: SparkSession, out_dir: str, batch_id: int):
-    frames = []
-    for sub in ("observations", "quarantine"):
-        try:
-            d = spark.read.parquet(f"{out_dir}/{sub}")
-        except AnalysisException:
-            continue
-        frames.append(d.filter(F.col("batch_id") < batch_id).select("path_id"))
-    return frames
-
+from .incremental import read_if_any
 
 def convert_micro_batch(spark: SparkSession, base_dir: str, batch: DataFrame, batch_id: int, out_dir: str) -> None:
     new = batch.dropDuplicates(["path_id"])
-    for e in _earlier_ids(spark, out_dir, batch_id):
-        new = new.join(e, "path_id", "left_anti")
+    for sub in ("observations", "quarantine"):
+        filed = read_if_any(spark, f"{out_dir}/{sub}")
+        if filed is not None:
+            new = new.join(filed.filter(F.col("batch_id") < batch_id).select("path_id"), "path_id", "left_anti")
     conv = convert_paths(spark, base_dir, new)
     good = conv.filter(F.col("reason").isNull()).select(*PREPARED_COLUMNS)
     (good.repartition("slice").write.mode("overwrite").partitionBy("slice")
@@ -48,13 +35,7 @@ def convert_micro_batch(spark: SparkSession, base_dir: str, batch: DataFrame, ba
 
 def run_path_stream(spark: SparkSession, base_dir: str, out_dir: str, checkpoint_dir: str,
                     max_files_per_trigger: int | None = None) -> None:
-    # Watermarks need a zoned timestamp; the arrival time is cast for that
-    # purpose only (a uniform shift that does not change the order).
-    stream = (tables.read_stream(spark, base_dir, "raw_paths", max_files_per_trigger)
-              .withColumn("_arrival", F.col("received_at").cast("timestamp"))
-              .withWatermark("_arrival", LATE_HORIZON)
-              .dropDuplicates(["path_id", "_arrival"])
-              .drop("_arrival"))
+    stream = tables.read_stream(spark, base_dir, "raw_paths", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         convert_micro_batch(spark, base_dir, batch, batch_id, out_dir)

@@ -1,5 +1,6 @@
 """Streams against their batch forms, with repeats, split deliveries and a restart."""
 
+import os
 import shutil
 import tempfile
 
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 from linktime.plans.common import n_links, observations
 from linktime.plans.learning import single_link_values
 from linktime.plans.observations import check_observation_rows
+from linktime.plans.paths import PREPARED_COLUMNS, PREPARED_SCHEMA, convert_paths
 from linktime.plans.windows import daily_batches
-from linktime.streaming.incremental import filed_rows, latest_version, run_observation_stream
+from linktime.sources import tables
+from linktime.streaming.incremental import filed_rows, latest_version, row_key, run_observation_stream
 from linktime.streaming.learning import WINDOW_STATS, stats_from_sums
+from linktime.streaming.paths import run_path_stream
 
 from .compare import assert_same_rows
 
@@ -58,3 +62,25 @@ def test_stream_ingest_is_exactly_once(spark, sf01, split_source):
     streamed = stats_from_sums(latest_version(spark, out, WINDOW_STATS.name))
     assert_same_rows([tuple(r) for r in streamed.collect()],
                      [tuple(r) for r in batch.select("batch", "node", "n", "mean", "meanlog").collect()], rel=1e-9)
+
+
+def test_rows_a_microsecond_apart_differ(spark):
+    rows = spark.sql("SELECT timestamp_ntz'2030-03-04 08:00:00.000001' AS time UNION ALL SELECT timestamp_ntz'2030-03-04 08:00:00.000002'")
+    assert rows.select(row_key(["time"])).distinct().count() == 2
+
+
+def test_late_path_files_lose_nothing(spark, sf001):
+    src, out = tempfile.mkdtemp(prefix="paths-src-"), tempfile.mkdtemp(prefix="paths-out-")
+    shutil.copy(f"{sf001}/road_links.parquet", src)
+    t = pq.read_table(f"{sf001}/raw_paths.parquet").sort_by([("received_at", "descending")])
+    third = t.num_rows // 3 + 1
+    for i in range(3):
+        # Files overlap, so some paths are delivered twice.
+        pq.write_table(t.slice(max(i * third - 20, 0), third + 20), f"{src}/raw_paths-{i}.parquet")
+        os.utime(f"{src}/raw_paths-{i}.parquet", (1_900_000_000 + i, 1_900_000_000 + i))
+    for _ in range(2):
+        run_path_stream(spark, src, out, f"{out}/_checkpoint", max_files_per_trigger=1)
+    got = spark.read.schema(PREPARED_SCHEMA).parquet(f"{out}/observations").select(*PREPARED_COLUMNS)
+    whole = convert_paths(spark, sf001, tables.raw_paths(spark, sf001).dropDuplicates(["path_id"]))
+    want = whole.filter("reason IS NULL").select(*PREPARED_COLUMNS)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
