@@ -32,8 +32,8 @@ WIDTH, SIMILARITY = 5, 0.8
 BANDS, ROWS = 40, 6
 BATCH = 30
 MISS = 1e-6
-#: Nodes of a band that are compared at a time.
-BLOCK = 1000
+#: Nodes of a band that are compared at a time, and shingles that they hold.
+BLOCK, BLOCK_SHINGLES = 1000, 4_000_000
 #: Most ids (8 bytes each) that are sent to every task.
 SENT_IDS = 2_000_000
 
@@ -177,31 +177,39 @@ def _hub_links(members: DataFrame, nodes: DataFrame, sets: DataFrame, similarity
 def _blocks(members: DataFrame) -> DataFrame:
     """Deal each band's nodes into blocks, and each node into every pair of
     blocks that has its own."""
-    count = F.ceil(F.col("size") / BLOCK).cast("int")
+    count = F.ceil(F.greatest(F.col("size") / BLOCK, F.col("held") / BLOCK_SHINGLES)).cast("int")
     own = F.pmod(F.hash("node"), count)
     rows = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
-    return rows.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("own", "other")
+    return rows.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("other")
 
 
 def _rest_links(members: DataFrame, nodes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links between components within a band, as many as it takes to join them."""
-    keys = ["band", "i", "j"]
+    """Links between components within a band, as many as it takes to join them.
+
+    Two nodes that share several bands are compared in the first of them only.
+    """
+    keys = ["band", "at", "i", "j"]
 
     def pairs_of(row) -> tuple[np.ndarray, np.ndarray]:
         component = np.unique([bytes(c) for c in row.component], return_inverse=True)[1]
         a, b = np.triu_indices(len(component), 1)
-        apart = component[a] != component[b]
+        own = np.asarray(row.own)
+        apart = (component[a] != component[b]) & ((row.i == row.j) | (own[a] != own[b]))
         a, b = a[apart], b[apart]
         held = matrix(row.signature)
         alive = np.concatenate([np.zeros(0, bool)] + [may_reach(held[a[k:k + 20_000]], held[b[k:k + 20_000]], similarity)
                                                       for k in range(0, len(a), 20_000)])
-        return a[alive], b[alive]
+        a, b = a[alive], b[alive]
+        bands = np.stack(row.bands)[:, :row.at]
+        first = np.concatenate([np.zeros(0, bool)] + [~(bands[a[k:k + 20_000]] == bands[b[k:k + 20_000]]).any(1)
+                                                      for k in range(0, len(a), 20_000)])
+        return a[first], b[first]
 
     def survivors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             out = []
             for row in rows.itertuples():
-                out += [(row.band, row.i, row.j, row.node[n]) for n in np.unique(np.concatenate(pairs_of(row)))]
+                out += [(row.band, row.at, row.i, row.j, row.node[n]) for n in np.unique(np.concatenate(pairs_of(row)))]
             yield pd.DataFrame(out, columns=[*keys, "node"])
 
     def confirmed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -220,10 +228,10 @@ def _rest_links(members: DataFrame, nodes: DataFrame, sets: DataFrame, similarit
                         top[x] = y
                         out.append((row.node[a], row.node[b]))
             yield pd.DataFrame(out, columns=["a", "b"])
-    signed = _blocks(members).join(nodes.select("node", "signature"), "node")
-    lists = [F.collect_list(c).alias(c) for c in ("node", "component", "signature")]
+    signed = _blocks(members).join(nodes.select("node", "signature", "bands"), "node")
+    lists = [F.collect_list(c).alias(c) for c in ("node", "component", "own", "signature", "bands")]
     left = materialize(signed.groupBy(*keys).agg(*lists).filter(F.size("node") > 1).mapInPandas(
-        survivors, "band long, i int, j int, node binary"), "survivors")
+        survivors, "band long, at int, i int, j int, node binary"), "survivors")
     whole = left.join(signed, [*keys, "node"]).join(sets, "node")
     return whole.groupBy(*keys).agg(*lists, F.collect_list("shingles").alias("shingles")).mapInPandas(
         confirmed, "a binary, b binary")
@@ -247,11 +255,12 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: float = SIM
             yield pd.DataFrame({"node": [node_of(s) for s in found], "shingles": [s.tobytes() for s in found]})
     all_rows = materialize(docs.mapInPandas(features, FEATURES), "features")
     nodes = materialize(all_rows.filter("doc_id IS NOT NULL AND node IS NOT NULL").groupBy("node").agg(
-        F.min(F.struct("doc_id", "signature", "bands")).alias("r")).select("node", "r.*"), "nodes")
-    banded = nodes.select("node", "doc_id", F.posexplode("bands").alias("at", "key")).select(
-        "node", "doc_id", F.xxhash64("at", "key").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("size"), F.min("node").alias("hub")).filter("size > 1")
-    members = materialize(banded.join(shared, "band"), "members")
+        F.min(F.struct("doc_id", "n_shingles", "signature", "bands")).alias("r")).select("node", "r.*"), "nodes")
+    banded = nodes.select("node", "doc_id", "n_shingles", F.posexplode("bands").alias("at", "key")).select(
+        "node", "doc_id", "n_shingles", "at", F.xxhash64("at", "key").alias("band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("held"),
+                                        F.min("node").alias("hub")).filter("size > 1")
+    members = materialize(banded.drop("n_shingles").join(shared, "band"), "members")
 
     ids = materialize(members.select("doc_id").distinct(), "member_ids")
     ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
@@ -263,7 +272,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: float = SIM
     placed = members.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = materialize(placed, "placed")
     open_bands = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
-    rest = _rest_links(placed.join(open_bands.select("band"), "band", "left_semi").select("band", "size", "node", "component"),
+    rest = _rest_links(placed.join(open_bands.select("band"), "band", "left_semi").select("band", "at", "size", "held", "node", "component"),
                        nodes, sets, similarity)
     found = nodes.select("node", "doc_id").join(components(links.union(rest)), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
