@@ -1,13 +1,13 @@
 """Distribution of a route travel time Y = sum_i w_i X_i, X_i ~ Gamma(k_i, theta_i).
 
-Each term w_i X_i is Gamma(k_i, b_i) with scale b_i = w_i theta_i.  With
-b1 = min b_i, a Gamma(k, b) with b > b1 is a negative-binomial mixture of
-Gamma(k + m, b1) laws (failure count m, success probability b1 / b).  So Y is
-a mixture of Gamma(rho + N, b1), rho = sum k_i, where N is the sum of
-independent negative binomials; its weights p_N are the convolution of their
-probability functions (Moschopoulos' series).  Truncation is chosen so that
-the left-out mixture mass is below ``tol`` and the terms that dominate the
-density at the largest evaluated value are included.
+Each term w_i X_i is Gamma(k_i, b_i) with scale b_i = w_i theta_i, so the
+Laplace transform of Y's density is prod_i (1 + b_i z)^-k_i; divided by z it is
+that of the distribution function.  Both are inverted numerically.  All
+singularities lie on the real axis, at -1 / b_i and 0.  The path of integration
+is a parabola around them that crosses the axis at the saddle point of the
+integrand, where it falls off fastest.  So far tails keep their relative
+accuracy, and the number of points depends on the shapes k_i only, never on how
+far the scales lie apart or how large a time is.
 
 These numpy kernels run inside Arrow-batched Spark tasks, once per distinct
 mask and state.
@@ -17,132 +17,72 @@ from __future__ import annotations
 
 import numpy as np
 
-from .special import gammainc_lower, lgamma, logsumexp
-
-_CHUNK = 1024
-# Series longer than this are convolved by FFT (O(n log n)) instead of
-# directly (O(n^2)).
-_DIRECT_MAX = 512
-# FFT convolution carries an absolute error of about 1e-16 * n of the
-# largest weight; weights below this fraction of the largest are treated as
-# noise by the density, which falls back to direct convolution when they
-# could matter.
-_FFT_FLOOR = 1e-9
-
-
-def _convolve_head(a: np.ndarray, b: np.ndarray, n: int, exact: bool) -> np.ndarray:
-    """First ``n`` terms of the linear convolution of ``a`` and ``b``."""
-    if exact or n <= _DIRECT_MAX:
-        return np.convolve(a, b)[:n]
-    size = 1 << (2 * n - 1).bit_length()
-    out = np.fft.irfft(np.fft.rfft(a, size) * np.fft.rfft(b, size), size)[:n]
-    return np.maximum(out, 0.0)
-
-
-def _nb_pmf(k: float, q: float, n_terms: int) -> np.ndarray:
-    m = np.arange(n_terms, dtype=float)
-    if q <= 0.0:
-        out = np.zeros(n_terms)
-        out[0] = 1.0
-        return out
-    logp = lgamma(k + m) - lgamma(k) - lgamma(m + 1.0) + k * np.log1p(-q) + m * np.log(q)
-    return np.exp(logp)
-
-
-def mixture_weights(ks, scales, y_max: float | None = None, tol: float = 1e-12, max_terms: int = 2_000_000,
-                    exact: bool = False):
-    """(rho, b1, p) with p[N] the weight of Gamma(rho + N, b1).
-
-    Unless ``exact``, long series are convolved by FFT; their weights are then
-    accurate to about 1e-14 of the largest weight, not relative to their own
-    size (see ``log_pdf`` for how the density guards against that)."""
-    ks = np.asarray(ks, dtype=float)
-    scales = np.asarray(scales, dtype=float)
-    b1 = float(scales.min())
-    q = np.clip(1.0 - b1 / scales, 0.0, 1.0 - 1e-15)
-    rho = float(ks.sum())
-    mean = float(np.sum(ks * q / (1.0 - q)))
-    var = float(np.sum(ks * q / (1.0 - q) ** 2))
-    n_terms = int(mean + 12.0 * np.sqrt(var) + 20.0)
-    if y_max is not None and np.isfinite(y_max) and mean > 0:
-        z = y_max / b1
-        n_terms = max(n_terms, int(z - rho + 12.0 * np.sqrt(max(z, 1.0)) + 20.0))
-    n_terms = max(1, min(n_terms, max_terms))
-    q_max = float(q.max())
-    while True:
-        p = np.zeros(n_terms)
-        p[0] = 1.0
-        for k, qi in zip(ks, q):
-            if qi > 0.0:
-                p = _convolve_head(p, _nb_pmf(k, qi, n_terms), n_terms, exact)
-        # The weights end in a geometric tail with ratio at most q_max, so the
-        # mass left out is about p[-1] * q_max / (1 - q_max).
-        left_out = p[-1] * q_max / (1.0 - q_max) if q_max > 0 else 0.0
-        if left_out <= tol or n_terms >= max_terms:
-            return rho, b1, p
-        n_terms = min(max_terms, int(n_terms * 1.5) + 1)
-
-
-def _log_pdf_with(rho: float, b1: float, p: np.ndarray, yv: np.ndarray) -> np.ndarray:
-    nz = np.nonzero(p > 0)[0]
-    shape = rho + nz
-    with np.errstate(divide="ignore"):
-        base = np.log(p[nz]) - lgamma(shape) - shape * np.log(b1)
-    res = np.empty(yv.shape)
-    for s in range(0, len(yv), _CHUNK):
-        y = yv[s:s + _CHUNK, None]
-        terms = base[None, :] + (shape[None, :] - 1.0) * np.log(y) - y / b1
-        res[s:s + _CHUNK] = logsumexp(terms, axis=1)
-    return res
+# Times evaluated together, which bounds the size of the arrays.
+_CHUNK = 128
+# Widest step of the trapezoidal rule, and the exponent below which the
+# integrand is left out (e^-42 of its peak).
+_STEP, _REACH = 0.12, 42.0
+
+
+def _saddle(powers: np.ndarray, gaps: np.ndarray, ys: np.ndarray) -> np.ndarray:
+    """Distance d from the rightmost singularity with about sum k_i / (d + gap_i) = y."""
+    lo, hi = np.log(powers[gaps == 0].sum() / ys), np.log(powers.sum() / ys)
+    for _ in range(16):
+        mid = (lo + hi) / 2
+        high = (powers / (np.exp(mid)[:, None] + gaps)).sum(1) > ys
+        lo, hi = np.where(high, mid, lo), np.where(high, hi, mid)
+    return np.exp((lo + hi) / 2)
+
+
+def _log_inverse(powers: np.ndarray, rates: np.ndarray, ys: np.ndarray) -> np.ndarray:
+    """Log of the inverse Laplace transform of prod_i (z + rate_i)^-power_i.
+
+    The path is z = saddle + bend (2iu - u^2).  With bend = sum(powers) / y the
+    integrand falls at least as fast as exp(-sum(powers) u^2 / 2).  Points are
+    dense near u = 0, where the path may pass close to a singularity, and close
+    enough elsewhere to follow the integrand's waves, exp(2iu sum(powers)).
+    """
+    gaps, total = rates - rates.min(), powers.sum()
+    step = min(_STEP, 0.15 / np.sqrt(total))
+    out = np.empty(len(ys))
+    for at in range(0, len(ys), _CHUNK):
+        y = ys[at:at + _CHUNK]
+        d, bend = _saddle(powers, gaps, y), total / y
+        near = np.minimum(d / bend, 1.0)
+        near = near / (1 + np.sqrt(1 - near))
+        n = int(np.max(np.arcsinh(np.sqrt(2 * _REACH / total) / near) / step)) + 2
+        v = step * np.arange(n)
+        u = near[:, None] * np.sinh(v)
+        moved = 2j * u - u ** 2
+        exponent = total * moved
+        for power, gap in zip(powers, gaps):
+            exponent -= power * np.log(1 + (bend / (d + gap))[:, None] * moved)
+        area = (np.exp(exponent) * (1 + 1j * u) * np.cosh(v)).real
+        area = (area.sum(1) - area[:, 0] / 2) * step * near
+        peak = y * (d - rates.min()) - (powers * np.log(d[:, None] + gaps)).sum(1)
+        out[at:at + _CHUNK] = peak + np.log(2 * bend / np.pi * np.maximum(area, 1e-300))
+    return out
+
+
+def _positive(ys) -> tuple[np.ndarray, np.ndarray]:
+    ys = np.asarray(ys, dtype=float)
+    return ys, np.isfinite(ys) & (ys > 0)
 
 
 def log_pdf(ks, scales, ys) -> np.ndarray:
     """log density of Y at each y (-inf for y <= 0)."""
-    ys = np.asarray(ys, dtype=float)
+    ks, rates = np.asarray(ks, dtype=float), 1 / np.asarray(scales, dtype=float)
+    ys, ok = _positive(ys)
     out = np.full(ys.shape, -np.inf)
-    ok = np.isfinite(ys) & (ys > 0)
-    if not ok.any():
-        return out
-    y_max = float(ys[ok].max())
-    rho, b1, p = mixture_weights(ks, scales, y_max)
-    yv = ys[ok]
-    if len(p) <= _DIRECT_MAX:
-        out[ok] = _log_pdf_with(rho, b1, p, yv)
-        return out
-    # FFT weights: drop those at noise level.  Each dropped weight is below
-    # floor and every Gamma(rho + N, b1) density at y sums over N to at most
-    # 1 / b1, so the dropped part adds less than floor / b1 to the density.
-    # Where that bound is not 1000 times below the density found (a y far in
-    # a tail), the value is recomputed from directly convolved weights.
-    floor = _FFT_FLOOR * float(p.max())
-    res = _log_pdf_with(rho, b1, np.where(p >= floor, p, 0.0), yv)
-    unsure = ~(res > np.log(1e3 * floor / b1))
-    if unsure.any():
-        rho, b1, p = mixture_weights(ks, scales, y_max, exact=True)
-        res[unsure] = _log_pdf_with(rho, b1, p, yv[unsure])
-    out[ok] = res
+    out[ok] = _log_inverse(ks, rates, ys[ok]) + np.sum(ks * np.log(rates))
     return out
 
 
 def cdf(ks, scales, ys) -> np.ndarray:
     """P(Y <= y) at each y."""
-    ys = np.asarray(ys, dtype=float)
-    out = np.zeros(ys.shape)
-    ok = np.isfinite(ys) & (ys > 0)
-    out[np.isposinf(ys)] = 1.0
-    if not ok.any():
-        return out
-    rho, b1, p = mixture_weights(ks, scales, float(ys[ok].max()))
-    total = p.sum()
-    tail = total - np.cumsum(p)          # tail[m] = sum_{k > m} p_k
-    m = np.arange(len(p), dtype=float)
-    yv = ys[ok]
-    res = np.empty(yv.shape)
-    for s in range(0, len(yv), _CHUNK):
-        z = yv[s:s + _CHUNK] / b1
-        base = gammainc_lower(np.full(z.shape, rho), z)
-        logt = (rho + m[None, :]) * np.log(z[:, None]) - z[:, None] - lgamma(rho + m[None, :] + 1.0)
-        corr = np.sum(np.exp(logt) * tail[None, :], axis=1)
-        res[s:s + _CHUNK] = base * total - corr
-    out[ok] = np.clip(res, 0.0, 1.0)
+    ks, rates = np.asarray(ks, dtype=float), 1 / np.asarray(scales, dtype=float)
+    ys, ok = _positive(ys)
+    out = np.where(np.isposinf(ys), 1.0, 0.0)
+    found = _log_inverse(np.append(ks, 1.0), np.append(rates, 0.0), ys[ok]) + np.sum(ks * np.log(rates))
+    out[ok] = np.exp(np.minimum(found, 0.0))
     return out

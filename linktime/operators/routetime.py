@@ -4,9 +4,8 @@ The distribution of a weighted route time (``functions.mixture``) has no
 closed form, so it is evaluated in numpy inside ``mapInPandas``.  Rows are
 dealt round-robin over the cores first (``spread``), never grouped by mask, so
 a mask shared by a third of all rows is spread over all tasks; inside an Arrow
-batch the rows are grouped by their (shapes, scales) so the mixture weights
-are computed once per distinct mask and state and evaluated for all its rows
-at once.
+batch the rows are grouped by their (shapes, scales), and each distinct mask and
+state is evaluated for all its rows at once.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ lists.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -261,3 +261,24 @@ def vehicle_activity(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce("travel_s", F.lit(0.0)).alias("travel_s"),
                     F.coalesce("n_tracks", F.lit(0)).cast("bigint").alias("n_tracks"),
                     F.when(n_paths > 0, n_paths / F.col("_day_paths")).otherwise(F.lit(0.0)).alias("share_of_day"))
+
+
+def link_turn_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which link vehicles take next after each link, as shares of its turns.
+
+    Turns come from paths with exactly one route.  ``ll_gain`` is the
+    log-likelihood of a link's turns under these shares minus that under an
+    even choice among the links that follow it.
+    """
+    links = (distinct_paths(spark, base_dir).filter(F.size("routes") == 1)
+             .select(F.col("routes")[0]["links"].alias("links")).filter(F.size("links") > 1))
+    rest = F.size("links") - 1
+    pairs = F.arrays_zip(F.slice("links", F.lit(1), rest).alias("from_link"), F.slice("links", F.lit(2), rest).alias("to_link"))
+    turns = (links.select(F.inline(pairs)).toDF("from_link", "to_link").dropna()
+             .groupBy("from_link", "to_link").agg(F.count(F.lit(1)).alias("n")))
+    # Turns are counted by now, so a link has one row per link that follows it.
+    of_link = Window.partitionBy("from_link")
+    shares = turns.withColumn("share", F.col("n") / F.sum("n").over(of_link))
+    return (shares.withColumn("_even", F.count(F.lit(1)).over(of_link))
+            .withColumn("ll_gain", F.sum(F.col("n") * F.log(F.col("share") * F.col("_even"))).over(of_link))
+            .select("from_link", "to_link", "n", "share", "ll_gain"))

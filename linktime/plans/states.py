@@ -13,7 +13,7 @@ from ..operators.states import carry_forward, checkpoint_index, fold_versions
 from ..sources import tables
 from ..sources.sinks import fresh_dir, read_back, write_partitioned
 from ..sources.states import STATE_KEY, clean_states, latest_states
-from .common import observations
+from .common import indexed_links, observations
 from .timeutil import day_bounds
 
 DEFAULT_RUN = "sliding_3h_80d"
@@ -170,3 +170,16 @@ def observation_link_states(spark: SparkSession, base_dir: str, day: str = "2030
     return j.select("time", "nodes", "weights", "total", "ks", "thetas",
                     F.when(~F.col("missing"), weighted_mean_sum()).alias("mean_sum"),
                     F.when(F.col("missing"), F.lit("missing_state")).alias("error"))
+
+
+def link_travel_time_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typical learned travel time of each link per hour of day.
+
+    The mean runs over all steps of a run in that hour; a link that a step did
+    not update counts with the state it carries.
+    """
+    profile = (full_state_reconstruction(spark, base_dir)
+               .groupBy("run_name", "node_id", F.hour("step_time").alias("hour"))
+               .agg(F.avg(F.col("k") * F.col("theta")).alias("mean_s"), F.count(F.lit(1)).alias("n_steps")))
+    links = indexed_links(spark, base_dir).select(F.col("node").alias("node_id"), "link_id")
+    return profile.join(links, "node_id", "left").select("run_name", "node_id", "link_id", "hour", "mean_s", "n_steps")

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from linktime.functions.mixture import cdf, log_pdf, mixture_weights
+from linktime.functions.mixture import cdf, log_pdf
 from linktime.functions.special import gammainc_lower, lgamma
 
 
@@ -28,9 +28,7 @@ def test_equal_scales_collapse_to_one_gamma():
     assert np.allclose(got, want, atol=1e-12)
 
 
-def test_weights_sum_to_one_and_cdf_matches_simulation():
-    rho, b1, p = mixture_weights([1.0, 3.0, 0.7], [2.0, 9.0, 30.0], 200.0)
-    assert p.sum() == pytest.approx(1.0, abs=1e-9)
+def test_cdf_matches_simulation():
     rng = np.random.default_rng(7)
     x = rng.gamma(1.0, 2.0, 400_000) + rng.gamma(3.0, 9.0, 400_000) + rng.gamma(0.7, 30.0, 400_000)
     ys = np.array([10.0, 30.0, 60.0, 120.0])
@@ -44,16 +42,30 @@ def test_density_integrates_to_one():
     assert np.trapezoid(dens, ys) == pytest.approx(1.0, abs=2e-3)
 
 
-def test_long_series_match_direct_convolution():
-    # One light link (small scale) makes thousands of series terms; the FFT
-    # weights, with their fallback in the tails, must give the same density
-    # and distribution function as directly convolved weights.
-    from linktime.functions.mixture import _log_pdf_with
-    ks, scales = np.array([1.3, 0.7, 2.0]), np.array([0.05, 30.0, 12.0])
-    ys = np.array([0.5, 20.0, 60.0, 150.0, 400.0])
-    rho, b1, p = mixture_weights(ks, scales, ys.max(), exact=True)
-    assert len(p) > 2000
-    assert np.allclose(log_pdf(ks, scales, ys), _log_pdf_with(rho, b1, p, ys), atol=1e-6, rtol=1e-8)
-    m = np.arange(len(p))
-    direct = [float(np.sum(p * gammainc_lower(rho + m, np.full(len(p), y / b1)))) for y in ys]
-    assert np.allclose(cdf(ks, scales, ys), direct, atol=1e-6)
+@pytest.mark.parametrize("short, long", [(0.001, 600.0), (1e-6, 50.0), (5.0, 6.0)])
+def test_two_exponentials_match_their_closed_form(short, long):
+    ys = np.array([0.01, 1.0, 40.0, 1000.0, 2500.0, 4000.0])
+    density = (np.exp(-ys / long) - np.exp(-ys / short)) / (long - short)
+    below = 1 - (long * np.exp(-ys / long) - short * np.exp(-ys / short)) / (long - short)
+    assert np.allclose(log_pdf([1.0, 1.0], [short, long], ys), np.log(density), atol=1e-8, rtol=1e-8)
+    assert np.allclose(cdf([1.0, 1.0], [short, long], ys), below, atol=1e-9)
+
+
+@pytest.mark.parametrize("k", [0.01, 0.5, 30.0, 2000.0])
+def test_shapes_of_any_size_split_without_a_trace(k):
+    # Gamma(k / 4) + Gamma(3 k / 4) of one scale is Gamma(k).
+    ys = 3.0 * k * np.array([0.2, 0.9, 1.0, 1.2, 3.0])
+    want = (k - 1) * np.log(ys) - ys / 3.0 - lgamma(k) - k * np.log(3.0)
+    assert np.allclose(log_pdf([k / 4, 3 * k / 4], [3.0, 3.0], ys), want, atol=1e-7, rtol=1e-9)
+    assert np.allclose(cdf([k / 4, 3 * k / 4], [3.0, 3.0], ys), gammainc_lower(np.full(5, k), ys / 3.0), atol=1e-7)
+
+
+def test_a_long_link_beside_many_short_ones():
+    # Exponential(mean 900) + Gamma(2000, 3): the density is a convolution, here summed on a fine grid.
+    ys = np.array([5800.0, 6100.0, 7000.0, 12000.0])
+    x = np.linspace(5000, 7000, 200_001)  # the short links' time
+    short = np.exp(1999 * np.log(x) - x / 3 - lgamma(2000.0) - 2000 * np.log(3.0))
+    want = [np.trapezoid(np.where(x <= y, short * np.exp(-np.maximum(y - x, 0) / 900) / 900, 0), x) for y in ys]
+    below = [np.trapezoid(np.where(x <= y, short * -np.expm1(-np.maximum(y - x, 0) / 900), 0), x) for y in ys]
+    assert np.allclose(log_pdf([1.0, 2000.0], [900.0, 3.0], ys), np.log(want), atol=1e-3)
+    assert np.allclose(cdf([1.0, 2000.0], [900.0, 3.0], ys), below, atol=1e-5)
