@@ -59,8 +59,8 @@ def first_tracks(spark: SparkSession, base_dir: str, n: int = FIRST_TRACKS) -> D
     return agg.withColumn("duration_s", ts.seconds_between("first_time", "last_time"))
 
 
-def segment_masks_df(spark: SparkSession, base_dir: str, segments: DataFrame | None = None) -> DataFrame:
-    seg = segments if segments is not None else track_segments_df(spark, base_dir)
+def segment_masks_df(spark: SparkSession, base_dir: str) -> DataFrame:
+    seg = track_segments_df(spark, base_dir)
     links = indexed_links(spark, base_dir).select("link_id", "node", "length")
     r = resolve_links(seg, SEGMENT_KEY, "links", links)
     known = F.col("all_known") & positive_lengths(F.col("link_lengths")) & (F.size("links") > 0)
@@ -103,8 +103,7 @@ def trip_state_asof(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trip_error_stats_df(spark: SparkSession, base_dir: str, run_name: str = DEFAULT_RUN) -> DataFrame:
-    seg = track_segments_df(spark, base_dir).join(first_track_ids(spark, base_dir), "track_id", "left_semi")
-    masks = segment_masks_df(spark, base_dir, seg)
+    masks = segment_masks_df(spark, base_dir)
     matched = match_states(spark, base_dir, masks.select(*SEGMENT_KEY)).filter(F.col("run_name") == run_name)
     trips = masks.join(matched.select(*SEGMENT_KEY, "state_time", "asof_error"), SEGMENT_KEY, "left")
     st = run_states(spark, base_dir, run_name)
@@ -131,8 +130,8 @@ def trip_error_stats_df(spark: SparkSession, base_dir: str, run_name: str = DEFA
 
 
 def trip_error_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each trip of the first tracks scored against the state in force at
-    its start."""
+    """Each trip of every track scored against the state in force at its
+    start."""
     return trip_error_stats_df(spark, base_dir)
 
 

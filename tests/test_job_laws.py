@@ -89,3 +89,14 @@ def test_link_numbers_are_ranks_on_a_large_network(spark, tmp_path):
     want = sorted(r.link_id for r in ids.collect())
     assert list(got.sort_values("node").link_id) == want
     assert sorted(got.node) == list(range(n))
+
+
+def test_trips_of_all_tracks_are_scored(spark, sf001, tmp_path):
+    """However many tracks come first; theirs are made up, of one piece and so without a trip."""
+    for table in ("road_links", "saved_states"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{sf001}/{table}.parquet")
+    pieces = spark.read.parquet(f"{sf001}/track_pieces.parquet")
+    earlier = spark.range(20_000).crossJoin(pieces.limit(1)).withColumn("track_id", F.format_string("!%05d", "id"))
+    pieces.unionByName(earlier.select(pieces.columns)).write.parquet(f"{tmp_path}/track_pieces.parquet")
+    trips = scoring.track_segments(spark, sf001).count()
+    assert trips > 0 and scoring.trip_error_stats(spark, str(tmp_path)).count() == trips
