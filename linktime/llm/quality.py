@@ -30,10 +30,12 @@ from . import tables
 MIN_WORDS = 50
 CORE = 0.75
 STEPS = 4
-#: Share of clean documents of a normal kind that the distance lets pass.
-PASS = 0.999999
-#: Smallest spread of each statistic that counts, as many don't vary at all.
-FLOORS = [0.1, 0.1, 0.1, 0.15]
+#: Share of clean documents of a normal kind that the distance lets pass: it may
+#: cost one in ten thousand.
+PASS = 0.9999
+#: Smallest spread of each statistic that counts, as many don't vary at all: what one
+#: symbol changes in some 200 words, one repeated line in ten, one window in 130 words.
+FLOORS = [0.1, 0.03, 0.1, 0.15]
 SIZE = len(FLOORS)
 #: Sources with fewer documents are judged with the other small ones of their language.
 MIN_GROUP = 200

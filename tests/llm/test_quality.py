@@ -51,3 +51,15 @@ def test_outliers_go_and_clean_rows_stay(spark, tmp_path):
     assert sorted(r.doc_id for r in kept.collect()) == sorted([*range(600), -3, 0])
     docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert quality.document_quality(spark, str(tmp_path)).count() == 0
+
+
+def words(rng, n, letters="abcdefgh"):
+    return ["".join(rng.choice(letters) for _ in range(rng.randint(2, 9))) for _ in range(n)]
+
+
+def test_menus_go(spark):
+    rng = random.Random(6)
+    clean = [" ".join(words(rng, rng.randint(60, 300))) for _ in range(300)]
+    menus = [" | ".join(words(rng, rng.randint(60, 300))) for _ in range(30)]
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(clean + menus)], "doc_id long, text string, lang string, source string")
+    assert sorted(r.doc_id for r in quality.keep_sound(docs).collect()) == list(range(300))
