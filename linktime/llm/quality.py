@@ -5,7 +5,9 @@ half of them may stand in repeated three-word windows.  For the rest, each
 document is a vector of transformed statistics.  For every language and source
 the minimum covariance determinant gives a centre and a covariance that
 outliers don't move: those of the ``CORE`` share of documents that lie closest
-together.  Documents beyond a Mahalanobis distance are rejected.
+together.  Documents beyond a Mahalanobis distance are rejected.  Each source's
+estimate also counts ``PRIOR`` documents typical of its language, so one with few
+documents is judged nearly as its language is, and one with many by its own.
 
 The closest share is found by concentration steps: take the distances under the
 last estimate, keep the smallest, and estimate again.  Distances are counted in
@@ -37,10 +39,11 @@ PASS = 0.9999
 #: symbol changes in some 200 words, one repeated line in ten, one window in 130 words.
 FLOORS = [0.1, 0.03, 0.1, 0.15]
 SIZE = len(FLOORS)
-#: Sources with fewer documents are judged with the other small ones of their language.
-MIN_GROUP = 200
+#: Documents typical of the language that count in the estimate of each source.
+PRIOR = 100
 
 STATS = "struct<n_words:long,word_chars:long,n_symbols:long,n_dup_lines:long,n_repeat_words:long,n_lines:long>"
+CORES = "lang string, group string, n double, centre array<double>, moments array<double>"
 PARAMS = "lang string, group string, centre array<double>, inverse array<double>"
 
 
@@ -89,51 +92,48 @@ def _distance() -> Column:
 
 
 def concentrate(bins: pd.DataFrame) -> pd.DataFrame:
-    """One group's next estimate from its distance bins.
-
-    The inverse is scaled so that the median squared distance is that of a
-    normal kind.
-    """
+    """One group's core from its distance bins: size, centre and mean products."""
     bins = bins.sort_values("bin")
     n = bins.n.to_numpy(float)
     inner = np.searchsorted(np.cumsum(n), CORE * n.sum()) + 1
     count = n[:inner].sum()
-    centre = np.stack(bins.sums[:inner]).sum(0) / count
-    spread = np.stack(bins.products[:inner]).sum(0).reshape(SIZE, SIZE) / count - np.outer(centre, centre)
+    return pd.DataFrame({"lang": bins.lang[:1], "group": bins.group[:1], "n": count,
+                         "centre": [np.stack(bins.sums[:inner]).sum(0) / count],
+                         "moments": [np.stack(bins.products[:inner]).sum(0) / count]})
+
+
+def shrink(cores: pd.DataFrame) -> pd.DataFrame:
+    """The estimates of one language's groups from their cores."""
+    n = cores.n.to_numpy()[:, None]
+    centre, moments = (((n * x + PRIOR * (n * x).sum(0) / n.sum()) / (n + PRIOR)) for x in (np.stack(cores.centre), np.stack(cores.moments)))
+    spread = moments.reshape(-1, SIZE, SIZE) - centre[:, :, None] * centre[:, None, :]
     inverse = np.linalg.inv(spread + np.diag(np.square(FLOORS)))
-    return pd.DataFrame({"lang": bins.lang[:1], "group": bins.group[:1], "centre": [centre], "inverse": [inverse.ravel()]})
+    return pd.DataFrame({"lang": cores.lang, "group": cores.group, "centre": list(centre), "inverse": list(inverse.reshape(-1, SIZE * SIZE))})
 
 
-def _grouped(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add the group that judges each row; ``groups`` lists those that stand alone."""
-    own = (docs.lang.eqNullSafe(groups._lang)) & (docs.source.eqNullSafe(groups._source))
-    return docs.join(groups, own, "left").withColumn("group", F.coalesce("_group", F.lit("small"))).drop("_lang", "_source", "_group")
+def _keys() -> list[Column]:
+    return [F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("group")]
 
 
-def fit(stats: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(groups, estimates) from rows with lang, source and ``_stats``.
+def fit(stats: DataFrame) -> DataFrame:
+    """Estimates (``PARAMS``) from rows with lang, source and ``_stats``.
 
     Rows that fail the plain rules don't take part.
     """
-    sound = stats.filter(~base_failed()).select("lang", "source", _vector().alias("_x"))
-    groups = materialize(sound.groupBy("lang", "source").count().filter(F.col("count") >= MIN_GROUP).select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-        F.concat(F.lit("source "), F.coalesce("source", F.lit(""))).alias("_group")), "quality_groups")
-    points = materialize(_grouped(sound, groups).select(F.coalesce("lang", F.lit("")).alias("lang"), "group", "_x"),
-                         "quality_points")
-    medians = points.groupBy("lang", "group").agg(*(F.percentile_approx(F.col("_x")[i], 0.5).alias(f"m{i}") for i in range(SIZE)))
+    points = materialize(stats.filter(~base_failed()).select(*_keys(), _vector().alias("_x")), "quality_points")
+    medians = points.groupBy("lang").agg(F.array(*(F.percentile_approx(F.col("_x")[i], 0.5) for i in range(SIZE))).alias("centre"))
     start = [1 / FLOORS[i] ** 2 if i == j else 0.0 for i in range(SIZE) for j in range(SIZE)]
-    found = medians.select("lang", "group", F.array(*(f"m{i}" for i in range(SIZE))).alias("centre"),
-                           F.array(*map(F.lit, start)).alias("inverse"))
+    found = (points.select("lang", "group").distinct().join(medians, "lang")
+             .select("lang", "group", "centre", F.array(*map(F.lit, start)).alias("inverse")))
+    at = F.floor(32 * F.log2(_distance() + 1e-6)).alias("bin")
+    sums = [F.sum(F.col("_x")[i]) for i in range(SIZE)]
+    products = [F.sum(F.col("_x")[i] * F.col("_x")[j]) for i in range(SIZE) for j in range(SIZE)]
     for _ in range(STEPS):
         found = materialize(found, "quality_estimates")
-        at = F.floor(32 * F.log2(_distance() + 1e-6)).alias("bin")
-        sums = [F.sum(F.col("_x")[i]) for i in range(SIZE)]
-        products = [F.sum(F.col("_x")[i] * F.col("_x")[j]) for i in range(SIZE) for j in range(SIZE)]
         bins = (points.join(found, ["lang", "group"]).select("lang", "group", "_x", at).groupBy("lang", "group", "bin")
                 .agg(F.count("*").alias("n"), F.array(*sums).alias("sums"), F.array(*products).alias("products")))
-        found = bins.groupBy("lang", "group").applyInPandas(concentrate, PARAMS)
-    return groups, materialize(found, "quality_estimates")
+        found = bins.groupBy("lang", "group").applyInPandas(concentrate, CORES).groupBy("lang").applyInPandas(shrink, PARAMS)
+    return materialize(found, "quality_estimates")
 
 
 def limit() -> float:
@@ -142,18 +142,17 @@ def limit() -> float:
     return SIZE * (1 - part + NormalDist().inv_cdf(PASS) * math.sqrt(part)) ** 3
 
 
-def judged(docs: DataFrame, model: tuple[DataFrame, DataFrame]) -> DataFrame:
+def judged(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Add ``_base_failed`` and ``_kept`` to rows with ``_stats``.
 
     A row whose group has no estimate passes on the plain rules alone.
     """
-    groups, found = model
     estimates = found.select(F.col("lang").alias("_l"), F.col("group").alias("_g"), "centre", "inverse")
-    named = _grouped(docs, groups).withColumn("_x", _vector())
+    lang, group = _keys()
     far = F.coalesce(_distance() > limit(), F.lit(False))
-    return (named.join(estimates, (F.coalesce("lang", F.lit("")) == F.col("_l")) & (F.col("group") == F.col("_g")), "left")
+    return (docs.withColumn("_x", _vector()).join(estimates, (lang == F.col("_l")) & (group == F.col("_g")), "left")
             .withColumn("_base_failed", base_failed()).withColumn("_kept", ~F.col("_base_failed") & ~far)
-            .drop("_l", "_g", "group", "centre", "inverse", "_x"))
+            .drop("_l", "_g", "centre", "inverse", "_x"))
 
 
 def keep_sound(docs: DataFrame) -> DataFrame:

@@ -63,3 +63,15 @@ def test_menus_go(spark):
     menus = [" | ".join(words(rng, rng.randint(60, 300))) for _ in range(30)]
     docs = spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(clean + menus)], "doc_id long, text string, lang string, source string")
     assert sorted(r.doc_id for r in quality.keep_sound(docs).collect()) == list(range(300))
+
+
+def test_verdicts_dont_jump_with_the_size_of_a_source(spark):
+    """A small source in a style of its own, with a symbol after every fifth word."""
+    rng = random.Random(7)
+    styled = lambda: " ".join(w + "$" * (i % 5 == 0) for i, w in enumerate(words(rng, 200)))
+    rows = [(" ".join(words(rng, 200)), "en", "web") for _ in range(600)]
+    rows += [(" ".join(words(rng, 200)), "en", f"news {n}") for n in range(5) for _ in range(150)]
+    rows += [(styled(), "en", f"code {n}") for n in (199, 200) for _ in range(n)]
+    kept = quality.keep_sound(spark.createDataFrame(rows, "text string, lang string, source string"))
+    assert {r.source: r["count"] for r in kept.groupBy("source").count().collect()} == {
+        "web": 600, "code 199": 199, "code 200": 200} | {f"news {n}": 150 for n in range(5)}
