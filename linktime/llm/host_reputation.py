@@ -6,7 +6,8 @@ the whole table is the prior of each suffix (``com``), a suffix that of its
 registered domains, and a domain that of its hosts.  Each step has a Beta prior
 whose strength is estimated from how much the rates of one level spread beyond
 chance.  A host is blocked when even the upper bound of its rate is low, so
-that too little evidence never blocks.
+that too little evidence never blocks.  A host without known pages is judged by
+what its domain, or else its suffix, says of a new host.
 
 Everything is built from column functions.
 """
@@ -86,7 +87,8 @@ def reputations(outcomes: DataFrame) -> DataFrame:
     """(host, rate, bound) from labelled pages (host, domain, suffix, good).
 
     ``rate`` is the posterior mean of the share of good pages and ``bound`` its
-    upper bound.  Rows with a null outcome are ignored.
+    upper bound.  Rows with a null outcome are ignored.  The rows ``domain/NAME``
+    and ``suffix/NAME`` hold for hosts without labelled pages.
     """
     counts = [F.sum("n").alias("n"), F.sum("good").alias("good")]
     hosts = materialize(
@@ -95,14 +97,29 @@ def reputations(outcomes: DataFrame) -> DataFrame:
     domains, suffixes = hosts.groupBy("suffix", "domain").agg(*counts), hosts.groupBy("suffix").agg(*counts)
     whole = hosts.agg(*counts).first()
     rate = F.lit(whole.good / whole.n if whole.n else 0.5)
-    found = suffixes.select("suffix", _shrunk(rate, _strength(suffixes, [])).alias("above"))
-    found = (domains.join(found, "suffix")
-             .select("suffix", "domain", _shrunk(F.col("above"), _strength(domains, ["suffix"])).alias("above")))
-    strength = _strength(hosts, ["suffix", "domain"])
-    mean = _shrunk(F.col("above"), strength)
-    sd = F.sqrt(mean * (1 - mean) / (F.col("n") + strength + 1))
-    return hosts.join(found, ["suffix", "domain"]).select(
-        "host", mean.alias("rate"), F.least(F.lit(1.0), mean + BOUND_SD * sd).alias("bound"))
+    of_suffix, of_domain, of_host = _strength(suffixes, []), _strength(domains, ["suffix"]), _strength(hosts, ["suffix", "domain"])
+    suffixes = suffixes.select("suffix", _shrunk(rate, of_suffix).alias("above"), _spread(of_suffix).alias("spread"))
+    domains = domains.join(suffixes.drop("spread"), "suffix").select(
+        "suffix", "domain", _shrunk(F.col("above"), of_domain).alias("above"), _spread(of_domain).alias("spread"))
+    own = hosts.join(domains.drop("spread"), ["suffix", "domain"]).select(
+        "host", _shrunk(F.col("above"), of_host).alias("rate"), _spread(of_host).alias("spread"))
+
+    def of_new(level: DataFrame, name: str, *strengths: float) -> DataFrame:
+        """What a level says of a new host: each step down to it adds spread."""
+        spread = F.col("spread")
+        for strength in strengths:
+            spread = spread + (1 - spread) / (strength + 1)
+        # A name without letters is part of an IP address, or missing.
+        return level.filter((F.col(name) != "") & F.col("suffix").rlike("[^0-9:]")).select(
+            F.concat(F.lit(f"{name}/"), name).alias("host"), F.col("above").alias("rate"), spread.alias("spread"))
+    every = own.unionByName(of_new(domains, "domain", of_host)).unionByName(of_new(suffixes, "suffix", of_domain, of_host))
+    sd = F.sqrt(F.col("rate") * (1 - F.col("rate")) * F.col("spread"))
+    return every.select("host", "rate", F.least(F.lit(1.0), F.col("rate") + BOUND_SD * sd).alias("bound"))
+
+
+def _spread(strength: float) -> Column:
+    """Variance of a posterior as a share of mean * (1 - mean)."""
+    return 1 / (F.col("n") + strength + 1)
 
 
 def _shrunk(prior: Column, strength: float) -> Column:
@@ -110,19 +127,25 @@ def _shrunk(prior: Column, strength: float) -> Column:
 
 
 def judge(pages: DataFrame, known: DataFrame, rules=None) -> DataFrame:
-    """Add ``rule`` and ``verdict`` to pages with host and path.
+    """Add ``rule`` and ``verdict`` to pages from ``with_host``.
 
-    A rule decides where one fits; elsewhere the host's reputation does, and
-    hosts without labelled pages are allowed.
+    A rule decides where one fits; elsewhere the reputation of the host does, or
+    else of its domain or suffix.  Hosts of which nothing is known are allowed.
     """
     # Written once, the reputations have a known size: Spark sends a small
     # table to all tasks, and splits a crowded host when it has to shuffle.
-    stored = materialize(known.select(F.col("host").alias("_host"), F.col("bound").alias("_bound")), "reputations")
+    known = materialize(known.select("host", "bound"), "reputations")
+    level = F.regexp_extract("host", "^(domain|suffix)/", 1)
+    names = {"": F.col("host"), "domain": F.concat(F.lit("domain/"), "domain"), "suffix": F.concat(F.lit("suffix/"), "suffix")}
+    judged = pages
+    for k, name in names.items():
+        stored = materialize(known.filter(level == k).select(F.col("host").alias(f"_host{k}"), F.col("bound").alias(f"_bound{k}")), "reputations")
+        judged = judged.join(stored, name == F.col(f"_host{k}"), "left")
     rule = matching_rule(F.col("host"), F.col("path"), rules)
-    own = F.when(F.col("_bound") < MIN_GOOD, "block").otherwise("allow")
-    return (pages.join(stored, F.col("host") == F.col("_host"), "left").withColumn("_rule", rule)
+    own = F.when(F.coalesce(*(f"_bound{k}" for k in names)) < MIN_GOOD, "block").otherwise("allow")
+    return (judged.withColumn("_rule", rule)
             .withColumn("rule", F.col("_rule.rule")).withColumn("verdict", F.coalesce("_rule.verdict", own))
-            .drop("_host", "_bound", "_rule"))
+            .drop("_rule", *(f"{c}{k}" for c in ("_host", "_bound") for k in names)))
 
 
 def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:

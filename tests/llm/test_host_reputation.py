@@ -33,3 +33,12 @@ def test_registered_domains(spark):
     rows = [("http://a.b.co.uk/",), ("http://a.b.com/",), ("http://localhost/",)]
     got = hr.with_host(spark.createDataFrame(rows, "url string")).collect()
     assert [(r.domain, r.suffix) for r in got] == [("b.co.uk", "co.uk"), ("b.com", "com"), ("", "localhost")]
+
+
+def test_new_hosts_are_judged_by_their_domain_or_suffix(spark):
+    rows = [(f"http://h{i % 6}.spam.org/", False) for i in range(300)] + [(f"http://h{i % 6}.fine.org/", True) for i in range(300)]
+    rows += [(f"http://h{i % 6}.d{i % 7}.bad/", False) for i in range(300)] + [("http://10.0.0.1/", False)] * 50
+    known = hr.reputations(hr.with_host(spark.createDataFrame(rows, "url string, good boolean")))
+    new = {"new.spam.org": "block", "new.fine.org": "allow", "new.bad": "block", "new.org": "allow", "new.xyz": "allow", "9.9.0.1": "allow"}
+    pages = hr.with_host(spark.createDataFrame([(f"http://{h}/",) for h in new], "url string"))
+    assert {r.host: r.verdict for r in hr.judge(pages, known).collect()} == new
