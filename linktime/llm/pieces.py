@@ -1,12 +1,12 @@
 """Encode text into the pieces of a SentencePiece model, and decode it again.
 
-A word's possible segmentations form a lattice.  A forward Viterbi pass finds
+A word is a run of spaces with what follows up to the next space.  Its possible segmentations form a lattice.  A forward Viterbi pass finds
 the best score of every prefix; searching backward from the end, these scores
 are exact estimates of what is still to come, so A* takes segmentations off its
 queue from best to worst and stops after the wanted number.
 
-No piece reaches over a space, so words are segmented on their own, and the
-best segmentations of a text follow from those of its words.  Scores are log
+No piece has a space after another character, so words are segmented on their
+own, and the best segmentations of a text follow from those of its words.  Scores are log
 probabilities: the model ranks its pieces, and Zipf's law turns ranks into
 frequencies.  Characters without a piece become bytes, so decoding gives back
 every text exactly.
@@ -17,6 +17,7 @@ from __future__ import annotations
 import heapq
 import math
 import os
+import re
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -62,7 +63,7 @@ def load(path: str) -> dict:
         else:
             text = piece.replace("▁", " ")
             raw.append(text.encode())
-            if " " not in text[1:]:
+            if " " not in text.lstrip(" "):
                 scores[text] = (-math.log(2 - model.get_score(i)) - spread, i)
     texts = sorted(scores, key=len)
     keys = np.concatenate([list(hashes(code_points(list(same), size)))[-1][0] for size, same in groupby(texts, len)])
@@ -179,30 +180,35 @@ def n_best(word: str, model: dict, n: int) -> list[tuple[float, list[int]]]:
     return [found[:2] for found in islice(segmentations(word, model), n)]
 
 
+def split(text: str) -> list[str]:
+    """The words of a text, which starts with a word mark of its own."""
+    return re.findall(" +[^ ]*", " " + text)
+
+
 class Encoder:
     """Segments texts and remembers the words it has met."""
 
     def __init__(self, model: dict, n: int):
         self.model, self.n, self.known = model, n, {}
-        self.ways = lru_cache(KEPT_WORDS // 10)(lambda word: n_best(" " + word, model, n))
+        self.ways = lru_cache(KEPT_WORDS // 10)(lambda word: n_best(word, model, n))
 
     def meet(self, texts: list[str]) -> None:
         """Segment the words of ``texts`` that are new."""
         if len(self.known) >= KEPT_WORDS:
             self.known.clear()
-        new = sorted({w for t in texts for w in t.split(" ")} - self.known.keys(), key=len)
+        new = sorted({w for t in texts for w in split(t)} - self.known.keys(), key=len)
         short = bisect_left(new, SHORT, key=len)
         for k in range(0, short, TOGETHER):
             part = new[k:min(k + TOGETHER, short)]
-            self.known.update(zip(part, best_of([" " + w for w in part], self.model)))
+            self.known.update(zip(part, best_of(part, self.model)))
         for word in new[short:]:
-            score, ids, loss = next(segmentations(" " + word, self.model))
+            score, ids, loss = next(segmentations(word, self.model))
             self.known[word] = (array("i", ids).tobytes(), score, loss)
 
     def text(self, text: str) -> tuple[np.ndarray, float, list]:
         """(ids, score, alternatives) of a text that was met: the best
         segmentation, and the next ones as the words that they segment otherwise."""
-        words = text.split(" ")
+        words = split(text)
         ids, scores, losses = zip(*[self.known[w] for w in words])
         total = sum(scores)
         # The next best n - 1 only change words whose own loss is among the n - 1 smallest.

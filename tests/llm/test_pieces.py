@@ -55,3 +55,18 @@ def test_round_trip(spark):
     back = pieces.decode(pieces.encode(df, pieces.model_path()), pieces.model_path()).collect()
     assert {r.doc_id: r.text for r in back} == {(i or None): t for i, t in enumerate(texts)}
     assert pieces.encode(df.limit(0), pieces.model_path()).count() == 0
+
+
+def test_runs_of_spaces_have_pieces_of_their_own(model):
+    """Of the text's own mark, an indented line and a table."""
+    text = "if x:\n        return  y    " + " " * 100
+    encoder = pieces.Encoder(model, 3)
+    encoder.meet([text])
+    ids, score, _ = encoder.text(text)
+    parts = [model["raw"][i].decode() for i in ids]
+    assert "".join(parts) == " " + text and max(len(p) for p in parts if not p.strip()) == 16
+    assert math.isclose(every("    b", model)[0][0], pieces.n_best("    b", model, 1)[0][0])
+    words = ["   b", " " * 9, " " * 40 + "x"]
+    for word, (ids, score, loss) in zip(words, pieces.best_of(words, model)):
+        alone = next(pieces.segmentations(word, model))
+        assert np.frombuffer(ids, np.int32).tolist() == alone[1] and math.isclose(score, alone[0])
