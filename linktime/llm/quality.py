@@ -133,13 +133,29 @@ def fit(stats: DataFrame) -> DataFrame:
         bins = (points.join(found, ["lang", "group"]).select("lang", "group", "_x", at).groupBy("lang", "group", "bin")
                 .agg(F.count("*").alias("n"), F.array(*sums).alias("sums"), F.array(*products).alias("products")))
         found = bins.groupBy("lang", "group").applyInPandas(concentrate, CORES).groupBy("lang").applyInPandas(shrink, PARAMS)
-    return materialize(found, "quality_estimates")
+    return materialize(scaled(points, materialize(found, "quality_estimates")), "quality_estimates")
 
 
-def limit() -> float:
+def scaled(points: DataFrame, found: DataFrame) -> DataFrame:
+    """``found`` with inverses scaled so that the median squared distance of a
+    group is at most that of a normal kind.
+
+    The closest documents alone spread too little.  Where the floors already make
+    distances smaller, they stay as they are.
+    """
+    own = (points.join(found, ["lang", "group"]).withColumn("_d", _distance()).groupBy("lang", "group")
+           .agg(F.count("*").alias("n"), F.percentile_approx("_d", 0.5).alias("median")))
+    typical = own.groupBy("lang").agg((F.sum(F.col("n") * F.col("median")) / F.sum("n")).alias("typical"))
+    median = (F.col("n") * F.col("median") + PRIOR * F.col("typical")) / (F.col("n") + PRIOR)
+    widths = own.join(typical, "lang").select("lang", "group", F.greatest(F.lit(1.0), median / quantile(0.5)).alias("width"))
+    return found.join(widths, ["lang", "group"]).select(
+        "lang", "group", "centre", F.transform("inverse", lambda x: x / F.col("width")).alias("inverse"))
+
+
+def quantile(share: float) -> float:
     """Quantile of the squared distance of a normal kind (Wilson and Hilferty)."""
     part = 2 / (9 * SIZE)
-    return SIZE * (1 - part + NormalDist().inv_cdf(PASS) * math.sqrt(part)) ** 3
+    return SIZE * (1 - part + NormalDist().inv_cdf(share) * math.sqrt(part)) ** 3
 
 
 def judged(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -149,7 +165,7 @@ def judged(docs: DataFrame, found: DataFrame) -> DataFrame:
     """
     estimates = found.select(F.col("lang").alias("_l"), F.col("group").alias("_g"), "centre", "inverse")
     lang, group = _keys()
-    far = F.coalesce(_distance() > limit(), F.lit(False))
+    far = F.coalesce(_distance() > quantile(PASS), F.lit(False))
     return (docs.withColumn("_x", _vector()).join(estimates, (lang == F.col("_l")) & (group == F.col("_g")), "left")
             .withColumn("_base_failed", base_failed()).withColumn("_kept", ~F.col("_base_failed") & ~far)
             .drop("_l", "_g", "centre", "inverse", "_x"))

@@ -75,3 +75,14 @@ def test_verdicts_dont_jump_with_the_size_of_a_source(spark):
     kept = quality.keep_sound(spark.createDataFrame(rows, "text string, lang string, source string"))
     assert {r.source: r["count"] for r in kept.groupBy("source").count().collect()} == {
         "web": 600, "code 199": 199, "code 200": 200} | {f"news {n}": 150 for n in range(5)}
+
+
+def test_distances_are_those_of_a_normal_kind(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal([3, 2, 5, 2], 0.5, (3000, quality.SIZE))
+    points = spark.createDataFrame([("en", "web", row) for row in x.tolist()], "lang string, group string, _x array<double>")
+    narrow = spark.createDataFrame([("en", "web", [3.0, 2.0, 5.0, 2.0], (np.eye(4) / 0.15).ravel().tolist())], quality.PARAMS)
+    got = quality.scaled(points, narrow).first()
+    d = x - got.centre
+    median = np.median(np.einsum("ni,ij,nj->n", d, np.reshape(got.inverse, (4, 4)), d))
+    assert abs(median / quality.quantile(0.5) - 1) < 0.02
