@@ -248,7 +248,7 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def text(ids: pd.Series) -> pd.Series:
-        return pd.Series([None if i is None else b"".join([raw[k] for k in i]).decode("utf-8", "replace")[1:] for i in ids], dtype=object)
+        return pd.Series([None if i is None else b"".join([raw[k] for k in i.tolist()]).decode("utf-8", "replace")[1:] for i in ids], dtype=object)
     return encoded.withColumn("text", text("ids"))
 
 
@@ -257,5 +257,11 @@ def model_path() -> str:
 
 
 def encoded_documents(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
-    """Piece ids of each document, with the next best segmentations."""
-    return encode(tables.read(spark, base_dir, "documents"), path or model_path())
+    """Piece ids of each document, with the next best segmentations.
+
+    ``decoded_sha256`` is the hash of the text that the ids give back, to be
+    compared with that of the document.
+    """
+    path = path or model_path()
+    found = decode(encode(tables.read(spark, base_dir, "documents"), path), path)
+    return found.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")

@@ -1,5 +1,6 @@
 """Segmentation against all segmentations, and exact round trips."""
 
+import hashlib
 import itertools
 import math
 
@@ -70,3 +71,10 @@ def test_runs_of_spaces_have_pieces_of_their_own(model):
     for word, (ids, score, loss) in zip(words, pieces.best_of(words, model)):
         alone = next(pieces.segmentations(word, model))
         assert np.frombuffer(ids, np.int32).tolist() == alone[1] and math.isclose(score, alone[0])
+
+
+def test_job_gives_the_hash_of_the_decoded_text(spark, tmp_path):
+    texts = ["Hello  world\n", "", None, "日本語 😀"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.decoded_sha256 for r in pieces.encoded_documents(spark, str(tmp_path)).collect()}
+    assert got == {i: None if t is None else hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(texts)}
