@@ -25,6 +25,8 @@ MIN_SCORE = 0.6
 CONTEXT_BONUS = 0.4
 #: Characters before and after a span in which a context word counts.
 CONTEXT_CHARS = 40
+#: Proposed spans have four characters or more, so no more of them lie that close.
+NEIGHBOURS = CONTEXT_CHARS // 4
 
 #: Spans whose offsets are summed up together.
 BLOCK = 200
@@ -115,12 +117,28 @@ def _candidates(text: Column, kind: Kind) -> Column:
                         F.slice(gaps, 2, F.size(gaps)).alias("after"))
 
 
-def _score(kind: Kind, hit: Column) -> Column:
-    """The span's score, or 0 if its check fails."""
-    near = F.concat_ws(" ", F.substr(hit["before"], F.lit(-CONTEXT_CHARS)),
-                       F.substr(hit["after"], F.lit(1), F.lit(CONTEXT_CHARS)))
-    context = F.when(F.lower(near).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
-    return F.when(kind.check(hit["hit"]), F.lit(kind.score) + context).otherwise(0.0)
+def _scored(kind: Kind, hits: Column) -> Column:
+    """Proposed spans with their score, which is 0 if the check fails.
+
+    The text around a span is put together from its neighbours, as finding it by
+    offset would read a long text again for each span.
+    """
+    def last(text: Column) -> Column:
+        return F.substr(text, F.lit(-CONTEXT_CHARS))
+
+    def first(text: Column) -> Column:
+        return F.substr(text, F.lit(1), F.lit(CONTEXT_CHARS))
+
+    def scored(hit: Column, i: Column) -> Column:
+        earlier = F.slice(hits, F.greatest(i - NEIGHBOURS, F.lit(0)) + 1, F.least(i, F.lit(NEIGHBOURS)))
+        before = F.concat(F.array_join(F.transform(earlier, lambda h: F.concat(last(h["before"]), h["hit"])), ""), last(hit["before"]))
+        later = F.slice(hits, i + 2, NEIGHBOURS)
+        after = F.concat(first(hit["after"]), F.array_join(F.transform(later, lambda h: F.concat(h["hit"], first(h["after"]))), ""))
+        near = F.lower(F.concat_ws(" ", last(before), first(after)))
+        context = F.when(near.rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
+        score = F.when(kind.check(hit["hit"]), F.lit(kind.score) + context).otherwise(0.0)
+        return F.struct(hit["hit"].alias("hit"), hit["before"].alias("before"), score.alias("score"))
+    return F.transform(hits, scored)
 
 
 def _located(text: Column, digits: Column, kind: Kind) -> Column:
@@ -134,7 +152,7 @@ def _located(text: Column, digits: Column, kind: Kind) -> Column:
     def step(seen: Column, hit: Column) -> Column:
         start = seen["at"] + F.length(hit["before"])
         end = start + F.length(hit["hit"])
-        span = F.struct(start.alias("start"), end.alias("end"), _score(kind, hit).alias("score"))
+        span = F.struct(start.alias("start"), end.alias("end"), hit["score"].alias("score"))
         return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
 
     def block(seen: Column, hits: Column) -> Column:
@@ -147,7 +165,7 @@ def _located(text: Column, digits: Column, kind: Kind) -> Column:
                            F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("spans")),
                            block, lambda seen: F.filter(F.flatten(seen["spans"]), lambda s: s["score"] >= MIN_SCORE))
     # The one-element array names the proposed spans, so that they are found once.
-    found = F.transform(F.array(_candidates(text, kind)), spans)[0]
+    found = F.transform(F.transform(F.array(_candidates(text, kind)), lambda hits: _scored(kind, hits)), spans)[0]
     # Most texts hold nothing of a kind: one search then settles it.
     return F.when(kind.in_text(text, digits), found).otherwise(none)
 
@@ -156,9 +174,10 @@ def _masked(text: Column, digits: Column, name: str) -> Column:
     kind, tag = KINDS[name], F.lit(f"[{name.upper()}]")
 
     def piece(hit: Column) -> Column:
-        return F.concat(hit["before"], F.when(_score(kind, hit) >= MIN_SCORE, tag).otherwise(hit["hit"]))
+        return F.concat(hit["before"], F.when(hit["score"] >= MIN_SCORE, tag).otherwise(hit["hit"]))
     last = F.element_at(F.split(text, kind.pattern, -1), -1)
-    masked = F.concat(F.array_join(F.transform(_candidates(text, kind), piece), ""), last)
+    pieces = F.transform(F.array(_candidates(text, kind)), lambda hits: F.transform(_scored(kind, hits), piece))[0]
+    masked = F.concat(F.array_join(pieces, ""), last)
     return F.when(kind.in_text(text, digits), masked).otherwise(text)
 
 

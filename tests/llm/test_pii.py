@@ -81,3 +81,13 @@ def test_job_on_odd_rows_and_an_empty_table(spark, tmp_path):
     got = pii.document_pii(spark, f"{tmp_path}/full").collect()
     assert sorted(r.spans for r in got) == ["", "email:0:6", "email:0:6"]
     assert pii.document_pii(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_context_reaches_over_other_spans(spark):
+    texts = ["SSN: 123-45-6789, 987-65-4321", "123-45-6789, 987-65-4321 ssn", "ssn 123-45-6789" + " " * 30 + "987-65-4321",
+             "call 415 555 2671, 415 555 2672, 415 555 2673"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in pii.mask_pii(df).collect()}
+    assert got == {0: "SSN: [NATIONAL_ID], [NATIONAL_ID]", 1: "[NATIONAL_ID], [NATIONAL_ID] ssn",
+                   2: "ssn [NATIONAL_ID]" + " " * 30 + "987-65-4321", 3: "call [LOCAL_PHONE], [LOCAL_PHONE], [LOCAL_PHONE]"}
+    assert [len(r.pii.national_id) + len(r.pii.local_phone) for r in pii.find_pii(df).orderBy("doc_id").collect()] == [2, 2, 1, 3]
