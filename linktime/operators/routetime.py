@@ -70,8 +70,9 @@ def score_route_times(df: DataFrame, value_col: str = "total", log_pdf: bool = T
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over at least twice the cluster's cores before
-    heavy per-row Python work, so a small or coalesced input still uses every
-    core and a hot key cannot pile up in one task."""
-    n = 2 * df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n)
+    """Round-robin the rows before heavy per-row Python work, so a small or
+    coalesced input still uses every core and a hot key cannot pile up in one
+    task.  The session's number of shuffle partitions, which is set for the size
+    of the data, gives the number of tasks; twice the cores is the least."""
+    spark = df.sparkSession
+    return df.repartition(max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ..functions import timeslice as ts
 from ..operators.asof import asof_latest
 from ..operators.masks import mask_states, weighted_mean_sum, weighted_var_sum
-from ..operators.routes import first_offset, last_offset, positive_lengths, resolve_links, scaled_mask
+from ..operators.routes import first_offset, last_offset, positive_lengths, resolve_links, scaled_mask, scaled_mask_status
 from ..operators.routetime import score_route_times
 from ..operators.tracks import cut_segments, track_arrays
 from ..sources import tables
@@ -59,22 +59,30 @@ def first_tracks(spark: SparkSession, base_dir: str, n: int = FIRST_TRACKS) -> D
     return agg.withColumn("duration_s", ts.seconds_between("first_time", "last_time"))
 
 
-def segment_masks_df(spark: SparkSession, base_dir: str) -> DataFrame:
-    seg = track_segments_df(spark, base_dir)
-    links = indexed_links(spark, base_dir).select("link_id", "node", "length")
-    r = resolve_links(seg, SEGMENT_KEY, "links", links)
-    known = F.col("all_known") & positive_lengths(F.col("link_lengths")) & (F.size("links") > 0)
-    mask = scaled_mask(F.col("links"), F.col("link_nodes"), F.col("link_lengths"),
-                       first_offset(F.col("spots")), last_offset(F.col("spots")))
-    r = r.withColumn("_known", known).withColumn("mask", F.when(F.col("_known"), mask))
-    status = (F.when(~F.col("_known"), "unknown_link").when(F.col("mask.short_single"), "short_single")
-              .when(F.size("mask.nodes") == 0, "empty_mask").otherwise("ok"))
+def masks_of_segments(segments: DataFrame, links: DataFrame) -> DataFrame:
+    """Segments with the weighted mask of their route and its status.
+
+    ``segments``: SEGMENT_KEY, end_time, links, spots; ``links``: link_id, node, length.
+    A segment without links has an empty mask.
+    """
+    r = resolve_links(segments, SEGMENT_KEY, "links", links)
+    known = F.col("all_known") & positive_lengths(F.col("link_lengths"))
+    o1, o2 = first_offset(F.col("spots")), last_offset(F.col("spots"))
+    r = r.withColumn("_known", known).withColumn(
+        "mask", F.when(F.col("_known"), scaled_mask(F.col("links"), F.col("link_nodes"), F.col("link_lengths"), o1, o2)))
+    status = (F.when(F.coalesce(F.size("links"), F.lit(0)) <= 0, "empty_mask")
+              .otherwise(scaled_mask_status(F.lit(True), F.col("_known"), o1, o2, F.col("mask"))))
     ok = status == "ok"
     return r.select(*SEGMENT_KEY, "end_time", F.when(ok, F.col("mask.nodes")).alias("nodes"),
                     F.when(ok, F.col("mask.weights")).alias("weights"),
                     ts.seconds_between("start_time", "end_time").alias("tt_obs"), status.alias("status"))
 
 
+def segment_masks_df(spark: SparkSession, base_dir: str) -> DataFrame:
+    links = indexed_links(spark, base_dir).select("link_id", "node", "length")
+    return masks_of_segments(track_segments_df(spark, base_dir), links)
+
+
 def segment_masks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each trip's concatenated route as a weighted link mask."""
     return segment_masks_df(spark, base_dir).select(*SEGMENT_KEY, "nodes", "weights", "tt_obs", "status")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import timeslice as ts
-from ..operators.windows import assign_steps, step_grid
+from ..operators.windows import assign_steps, step_grid, window_filter
 from ..sources import tables
 
 FEED_KEY = ["feed", "nid", "net_type"]
@@ -117,7 +117,8 @@ def step_times(spark: SparkSession, base_dir: str, first_date="2030-03-25", last
     d0, d1 = dt.date.fromisoformat(first_date), dt.date.fromisoformat(last_date)
     n_dates = (d1 - d0).days + 1
     last_first_step = f"{d1.isoformat()} {start_time}"
-    obs = tables.slice_observations(spark, base_dir).distinct().select("time")
+    held = window_filter(last_first_step, n_steps, step_s, window_s, n_dates, 86400.0)
+    obs = tables.slice_observations(spark, base_dir).filter(held).distinct().select("time")
     hits = assign_steps(obs, last_first_step, n_steps, step_s, window_s,
                         n_lookbacks=n_dates, lag_s=86400.0)
     counts = (hits.withColumn("date", F.date_sub(ts.date_lit(d1), F.col("lookback")))

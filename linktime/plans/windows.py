@@ -51,7 +51,7 @@ def in_stream_batches() -> "Column":
 
 def decayed_steps(obs: DataFrame) -> DataFrame:
     """Observations in every batch-run step window (no look-back), w = decay."""
-    rows = assign_steps(obs, BATCH_FIRST_STEP, BATCH_STEPS, BATCH_STEP_S, BATCH_WINDOW_S)
+    rows = assign_steps(obs.filter(in_batch_steps()), BATCH_FIRST_STEP, BATCH_STEPS, BATCH_STEP_S, BATCH_WINDOW_S)
     return rows.withColumn("w", decay_weight(BATCH_DECAY_S))
 
 
@@ -60,7 +60,8 @@ def weekly_steps(obs: DataFrame, window_s: float = BATCH_WINDOW_S, decay_s: floa
 
     The day weight is applied once, the same for every look-back including
     the current week, as the batch run does."""
-    rows = assign_steps(obs, BATCH_FIRST_STEP, BATCH_STEPS, BATCH_STEP_S, window_s,
+    held = window_filter(BATCH_FIRST_STEP, BATCH_STEPS, BATCH_STEP_S, window_s, WEEKLY_LOOKBACKS, WEEK_S)
+    rows = assign_steps(obs.filter(held), BATCH_FIRST_STEP, BATCH_STEPS, BATCH_STEP_S, window_s,
                         n_lookbacks=WEEKLY_LOOKBACKS, lag_s=WEEK_S)
     return rows.withColumn("w", F.lit(DAY_WEIGHT) * decay_weight(decay_s))
 
@@ -68,7 +69,7 @@ def weekly_steps(obs: DataFrame, window_s: float = BATCH_WINDOW_S, decay_s: floa
 def daily_batches(obs: DataFrame) -> DataFrame:
     """Observations in every (stream batch, daily look-back i) window,
     w = 0.9^i * decay."""
-    rows = assign_steps(obs, STREAM_FIRST_BATCH, STREAM_BATCHES, STREAM_BATCH_S, STREAM_WINDOW_S,
+    rows = assign_steps(obs.filter(in_stream_batches()), STREAM_FIRST_BATCH, STREAM_BATCHES, STREAM_BATCH_S, STREAM_WINDOW_S,
                         n_lookbacks=DAILY_LOOKBACKS, lag_s=DAY_S, step_name="batch", step_time_name="batch_time")
     return rows.withColumn("w", F.pow(F.lit(DAILY_FACTOR), F.col("lookback")) * decay_weight(STREAM_DECAY_S))
 
