@@ -6,12 +6,15 @@ Each micro-batch of new files is handled in ``foreachBatch``:
    raw content; a row already filed by an earlier micro-batch, or repeated in
    this one, is dropped, so the filed rows are the distinct input rows in any
    arrival order or batch split;
-2. valid rows go to ``observations/batch_id=N`` (partitioned by slice), the
-   others to ``quarantine/batch_id=N``;
+2. valid rows go to ``observations/batch_id=N``, the others to
+   ``quarantine/batch_id=N``, both by date: equal rows have equal dates, so a
+   micro-batch is compared with what was filed for its own dates only;
 3. every registered *accumulator* turns the micro-batch's new valid rows into
    additive contributions (sums keyed by, e.g., stream batch and link) and
    writes ``<name>/v=N`` = previous version + contributions, and derived
-   tables (such as the learned state table) are rebuilt from them;
+   tables (such as the learned state table) are rebuilt from them;  a *ledger*
+   writes the contributions alone, to ``<name>/batch_id=N``, and is summed when
+   read, so the work of a micro-batch does not depend on what came before;
 4. a commit row for N is written last.
 
 Everything written for micro-batch N lives in folders named by N and is
@@ -47,6 +50,10 @@ class Accumulator:
     contributions: Callable[[DataFrame], DataFrame]
 
 
+class Ledger(Accumulator):
+    """Sums whose contributions stay apart; see :func:`ledger_sums`."""
+
+
 def row_key(cols=OBSERVATION_COLUMNS):
     """A 256-bit hash of a row's raw content: equal rows get equal keys."""
     exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -89,24 +96,27 @@ def file_micro_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_d
                      accumulators=(), derived=()) -> None:
     """Process one micro-batch of raw observation rows (see module doc)."""
     keyed = batch.withColumn(ROW_KEY, row_key()).dropDuplicates([ROW_KEY])
-    earlier = []
+    dates = [r[0] for r in batch.select("date").distinct().collect()]
+    same_dates = F.col("date").isin([d for d in dates if d is not None]) | (F.col("date").isNull() & F.lit(None in dates))
+    new = keyed
     for sub in ("observations", "quarantine"):
         d = read_if_any(spark, f"{out_dir}/{sub}")
         if d is not None:
-            earlier.append(d.filter(F.col("batch_id") < batch_id).select(ROW_KEY, "slice"))
-    new = keyed
-    for e in earlier:
-        new = new.join(e, [ROW_KEY, "slice"], "left_anti")
+            new = new.join(d.filter((F.col("batch_id") < batch_id) & same_dates).select(ROW_KEY), ROW_KEY, "left_anti")
     checked = new.withColumn("error", observation_error(n_links)).withColumn("weights", filled_weights())
     good = checked.filter(F.col("error").isNull()).drop("error")
     bad = checked.filter(F.col("error").isNotNull())
-    (good.repartition("slice").write.mode("overwrite").partitionBy("slice")
-     .parquet(f"{out_dir}/observations/batch_id={batch_id}"))
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+    for rows, name in ((good, "observations"), (bad, "quarantine")):
+        # Rebalancing splits a date that is large and joins dates that are small.
+        (rows.hint("rebalance", F.col("date")).write.mode("overwrite").partitionBy("date")
+         .parquet(f"{out_dir}/{name}/batch_id={batch_id}"))
     prev_id = last_commit_before(spark, out_dir, batch_id)
     if accumulators:
         filed = spark.read.schema(FILED_SCHEMA).parquet(f"{out_dir}/observations/batch_id={batch_id}")
         for acc in accumulators:
+            if isinstance(acc, Ledger):
+                acc.contributions(filed).write.mode("overwrite").parquet(f"{out_dir}/{acc.name}/batch_id={batch_id}")
+                continue
             _merge(spark, out_dir, acc, acc.contributions(filed), batch_id, prev_id)
     for name, build in derived:
         build(spark, out_dir, batch_id).write.mode("overwrite").parquet(f"{out_dir}/{name}/v={batch_id}")
@@ -150,3 +160,14 @@ def latest_version(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     if last is None:
         raise RuntimeError(f"no committed micro-batch under {out_dir}")
     return spark.read.parquet(f"{out_dir}/{name}/v={last}")
+
+
+def ledger_sums(spark: SparkSession, out_dir: str, ledger: Ledger) -> DataFrame:
+    """A ledger's sums over all committed micro-batches.
+
+    Filters on its keys reach the scan, so the latest rows are cheap to get."""
+    last = last_commit_before(spark, out_dir, 1 << 62)
+    if last is None:
+        raise RuntimeError(f"no committed micro-batch under {out_dir}")
+    parts = spark.read.parquet(f"{out_dir}/{ledger.name}").filter(F.col("batch_id") <= last).drop("batch_id")
+    return parts.groupBy(*ledger.keys).agg(*[F.sum(c).alias(c) for c in parts.columns if c not in ledger.keys])

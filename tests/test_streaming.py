@@ -14,6 +14,7 @@ from linktime.plans.observations import check_observation_rows
 from linktime.plans.paths import PREPARED_COLUMNS, PREPARED_SCHEMA, convert_paths
 from linktime.plans.windows import daily_batches
 from linktime.sources import tables
+from linktime.streaming import recent
 from linktime.streaming.incremental import filed_rows, latest_version, row_key, run_observation_stream
 from linktime.streaming.learning import WINDOW_STATS, stats_from_sums
 from linktime.streaming.paths import run_path_stream
@@ -84,3 +85,32 @@ def test_late_path_files_lose_nothing(spark, sf001):
     whole = convert_paths(spark, sf001, tables.raw_paths(spark, sf001).dropDuplicates(["path_id"]))
     want = whole.filter("reason IS NULL").select(*PREPARED_COLUMNS)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_recent_times_do_not_depend_on_arrival(spark, sf001, tmp_path):
+    t = pq.read_table(f"{sf001}/slice_observations.parquet")
+    half = t.num_rows // 2
+    # The same rows in time order, and in reverse with repeats and a stop in between.
+    parts = {"a": [t.slice(0, half), t.slice(half)], "b": [t.slice(half - 100), t.slice(0, half), t.slice(half - 30, 60)]}
+    found = []
+    for name, files in parts.items():
+        src = tmp_path / name
+        src.mkdir()
+        shutil.copy(f"{sf001}/road_links.parquet", src)
+        for i, rows in enumerate(files):
+            pq.write_table(rows, src / f"slice_observations-{i}.parquet")
+            if name == "b":
+                recent.stream_recent_link_times(spark, str(src), f"{src}-out")
+        got = recent.stream_recent_link_times(spark, str(src), f"{src}-out", max_files_per_trigger=1)
+        found.append([tuple(r) for r in got.collect()])
+    assert found[0]
+    assert_same_rows(*found)
+
+
+def test_callers_weigh_recent_times(spark):
+    rows = spark.sql("""SELECT timestamp_ntz'2030-03-04 00:09:00' AS time, array(5L) AS nodes, array(0.5D) AS weights, 10D AS total
+                        UNION ALL SELECT timestamp_ntz'2030-03-04 00:10:00', array(5L), array(1D), 50D
+                        UNION ALL SELECT timestamp_ntz'2030-03-04 00:10:00', array(5L, 5L), array(1D, 1D), 50D""")
+    ledger = recent.recent_times((1.0, 0.5), lambda w: w * F.when(F.col("total") > 20, 3.0).otherwise(1.0))
+    got = {r.out_batch: (r.n_obs, r.weight, r.weighted_s) for r in ledger.contributions(rows).collect()}
+    assert got == {0: (1, 1.0, 20.0), 1: (2, 3.5, 160.0), 2: (1, 1.5, 75.0)}
