@@ -34,33 +34,42 @@ def _saddle(powers: np.ndarray, gaps: np.ndarray, ys: np.ndarray) -> np.ndarray:
     return np.exp((lo + hi) / 2)
 
 
-def _log_inverse(powers: np.ndarray, rates: np.ndarray, ys: np.ndarray) -> np.ndarray:
-    """Log of the inverse Laplace transform of prod_i (z + rate_i)^-power_i.
+def _path(powers: np.ndarray, gaps: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(d, z, terms, scale): points z of the path, less the rightmost
+    singularity, and terms whose real parts add up to the integral, divided by its
+    peak and by ``scale``.
 
-    The path is z = saddle + bend (2iu - u^2).  With bend = sum(powers) / y the
+    The path is z = d + bend (2iu - u^2).  With bend = sum(powers) / y the
     integrand falls at least as fast as exp(-sum(powers) u^2 / 2).  Points are
     dense near u = 0, where the path may pass close to a singularity, and close
     enough elsewhere to follow the integrand's waves, exp(2iu sum(powers)).
     """
-    gaps, total = rates - rates.min(), powers.sum()
+    total = powers.sum()
     step = min(_STEP, 0.15 / np.sqrt(total))
+    d, bend = _saddle(powers, gaps, y), total / y
+    near = np.minimum(d / bend, 1.0)
+    near = near / (1 + np.sqrt(1 - near))
+    n = int(np.max(np.arcsinh(np.sqrt(2 * _REACH / total) / near) / step)) + 2
+    v = step * np.arange(n)
+    u = near[:, None] * np.sinh(v)
+    moved = 2j * u - u ** 2
+    exponent = total * moved
+    for power, gap in zip(powers, gaps):
+        exponent -= power * np.log(1 + (bend / (d + gap))[:, None] * moved)
+    terms = np.exp(exponent) * (1 + 1j * u) * np.cosh(v)
+    terms[:, 0] /= 2
+    return d, d[:, None] + bend[:, None] * moved, terms, 2 * bend / np.pi * step * near
+
+
+def _log_inverse(powers: np.ndarray, rates: np.ndarray, ys: np.ndarray) -> np.ndarray:
+    """Log of the inverse Laplace transform of prod_i (z + rate_i)^-power_i."""
+    gaps = rates - rates.min()
     out = np.empty(len(ys))
     for at in range(0, len(ys), _CHUNK):
         y = ys[at:at + _CHUNK]
-        d, bend = _saddle(powers, gaps, y), total / y
-        near = np.minimum(d / bend, 1.0)
-        near = near / (1 + np.sqrt(1 - near))
-        n = int(np.max(np.arcsinh(np.sqrt(2 * _REACH / total) / near) / step)) + 2
-        v = step * np.arange(n)
-        u = near[:, None] * np.sinh(v)
-        moved = 2j * u - u ** 2
-        exponent = total * moved
-        for power, gap in zip(powers, gaps):
-            exponent -= power * np.log(1 + (bend / (d + gap))[:, None] * moved)
-        area = (np.exp(exponent) * (1 + 1j * u) * np.cosh(v)).real
-        area = (area.sum(1) - area[:, 0] / 2) * step * near
+        d, _, terms, scale = _path(powers, gaps, y)
         peak = y * (d - rates.min()) - (powers * np.log(d[:, None] + gaps)).sum(1)
-        out[at:at + _CHUNK] = peak + np.log(2 * bend / np.pi * np.maximum(area, 1e-300))
+        out[at:at + _CHUNK] = peak + np.log(scale * np.maximum(terms.real.sum(1), 1e-300))
     return out
 
 
@@ -86,3 +95,16 @@ def cdf(ks, scales, ys) -> np.ndarray:
     found = _log_inverse(np.append(ks, 1.0), np.append(rates, 0.0), ys[ok]) + np.sum(ks * np.log(rates))
     out[ok] = np.exp(np.minimum(found, 0.0))
     return out
+
+
+def given_total(ks, scales, ys, factor) -> np.ndarray:
+    """[time, term] integrals of the transform times ``factor(1 + b_i z)``, over
+    that of the transform: the way to expectations given that Y = y."""
+    ks, rates, ys = (np.asarray(v, dtype=float) for v in (ks, 1 / np.asarray(scales, dtype=float), ys))
+    out = np.empty((len(ys), len(ks)))
+    for at in range(0, len(ys), _CHUNK):
+        _, z, terms, _ = _path(ks, rates - rates.min(), ys[at:at + _CHUNK])
+        whole = terms.real.sum(1)
+        for i, rate in enumerate(rates):
+            out[at:at + _CHUNK, i] = (terms * factor((z + rate - rates.min()) / rate)).real.sum(1) / whole
+    return out

@@ -9,6 +9,8 @@ lists.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -188,18 +190,23 @@ def convert_paths(spark: SparkSession, base_dir: str, paths: DataFrame) -> DataF
                     travel_seconds().alias("total"), reason.alias("reason"))
 
 
-def prepare_slice_observations(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_slice_observations(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                               folders: Sequence[str] = ("feed", "nid", "net_type", "date", "slice")) -> DataFrame:
     """Convert delivered paths into weighted link observations filed by feed,
     network, date and slice; failing paths go to a quarantine table with a
     reason, and a report counts input, output and rejected paths per feed and
-    date.  Returns the filed observations as written."""
+    date.  Returns the filed observations as written.
+
+    With fewer ``folders``, rows are sorted by slice within them, which saves
+    thousands of small files."""
     out_dir = out_dir or fresh_dir(spark, "prepare_slice_observations")
     raw = tables.raw_paths(spark, base_dir)
     # The conversion feeds three outputs; keep it once (spilling to disk)
     # instead of recomputing the joins and explodes for each.
     conv = convert_paths(spark, base_dir, raw.dropDuplicates(["path_id"])).persist(StorageLevel.MEMORY_AND_DISK)
     good = conv.filter(F.col("reason").isNull()).select(*PREPARED_COLUMNS)
-    write_partitioned(good, f"{out_dir}/observations", ["feed", "nid", "net_type", "date", "slice"], ["time"])
+    write_partitioned(good, f"{out_dir}/observations", folders,
+                      [c for c in ("slice", "time") if c not in folders])
     write_table(conv.filter(F.col("reason").isNotNull()).select("path_id", "feed", "date", "reason"),
                 f"{out_dir}/quarantine")
     report = (raw.groupBy("feed", F.to_date("start_time").alias("date")).agg(F.count(F.lit(1)).alias("n_input"))

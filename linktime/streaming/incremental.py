@@ -32,9 +32,9 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ..sources import tables
+from ..sources.tables import read_if_any
 from ..sources.observations import OBSERVATION_COLUMNS, filled_weights, observation_error
 
 ROW_KEY = "row_key"
@@ -60,16 +60,6 @@ def row_key(cols=OBSERVATION_COLUMNS):
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), exact), 256)
 
 
-def read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if nothing was written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
-
-
 def last_commit_before(spark: SparkSession, out_dir: str, batch_id: int):
     commits = read_if_any(spark, f"{out_dir}/_commits")
     if commits is None:
