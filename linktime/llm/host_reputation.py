@@ -28,8 +28,10 @@ RULES = [
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 ]
-#: Suffixes of two parts under which names are registered; others have one part.
-LONG_SUFFIXES = ["co.uk", "org.uk", "com.au", "co.jp", "com.br", "co.in", "co.nz", "com.mx"]
+#: Suffixes of two parts under which names are registered, as a pattern; others have
+#: one part.  Countries use these names for schools, firms, offices and the like.
+LONG_SUFFIXES = (r"(?:ac|co|com|edu|ed|firm|gen|go|gob|gov|gouv|govt|gv|id|ind|info|ltd|me|mil|ne|net|nhs|nic|nom|or|org|plc|police|res|sch|school|web)"
+                 r"\.[a-z]{2}")
 #: A host is blocked when its rate of good pages is below this ...
 MIN_GOOD = 0.5
 #: ... by this many standard deviations of the posterior.
@@ -42,10 +44,9 @@ def url_part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://([^/?#]*)([^?#]*)", group), F.lit(""))
 
 
-def with_host(pages: DataFrame, url: str = "url") -> DataFrame:
+def with_host(pages: DataFrame, url: str = "url", long_suffixes: str = LONG_SUFFIXES) -> DataFrame:
     """Add host, its registered domain and suffix, and the path."""
-    long = "|".join(s.replace(".", r"\.") for s in LONG_SUFFIXES)
-    suffix = rf"(?:{long}|[^.]*)$"
+    suffix = rf"(?:{long_suffixes}|[^.]*)$"
     return (pages.withColumn("host", F.translate(url_part(F.col(url), 1), UPPER, LOWER))
             .withColumn("path", url_part(F.col(url), 2))
             .withColumn("suffix", F.regexp_extract("host", rf"(?:^|\.)({suffix})", 1))
@@ -90,14 +91,21 @@ def reputations(outcomes: DataFrame) -> DataFrame:
     upper bound.  Rows with a null outcome are ignored.  The rows ``domain/NAME``
     and ``suffix/NAME`` hold for hosts without labelled pages.
     """
-    counts = [F.sum("n").alias("n"), F.sum("good").alias("good")]
+    def above(level: DataFrame, strength: float, *keys: str) -> DataFrame:
+        """Counts of the next level.  Outcomes of one group resemble each other,
+        so many of them say little more of its neighbours than a few do."""
+        counted = F.col("n") / (1 + (F.col("n") - 1) / (strength + 1))
+        return level.groupBy(*keys).agg(F.sum(counted).alias("n"), F.sum(counted * F.col("good") / F.col("n")).alias("good"))
     hosts = materialize(
         outcomes.filter(F.col("good").isNotNull()).groupBy("suffix", "domain", "host")
         .agg(F.count("*").alias("n"), F.sum(F.col("good").cast("long")).alias("good")), "host_outcomes")
-    domains, suffixes = hosts.groupBy("suffix", "domain").agg(*counts), hosts.groupBy("suffix").agg(*counts)
-    whole = hosts.agg(*counts).first()
+    of_host = _strength(hosts, ["suffix", "domain"])
+    domains = materialize(above(hosts, of_host, "suffix", "domain"), "domain_outcomes")
+    of_domain = _strength(domains, ["suffix"])
+    suffixes = materialize(above(domains, of_domain, "suffix"), "suffix_outcomes")
+    of_suffix = _strength(suffixes, [])
+    whole = above(suffixes, of_suffix).first()
     rate = F.lit(whole.good / whole.n if whole.n else 0.5)
-    of_suffix, of_domain, of_host = _strength(suffixes, []), _strength(domains, ["suffix"]), _strength(hosts, ["suffix", "domain"])
     suffixes = suffixes.select("suffix", _shrunk(rate, of_suffix).alias("above"), _spread(of_suffix).alias("spread"))
     domains = domains.join(suffixes.drop("spread"), "suffix").select(
         "suffix", "domain", _shrunk(F.col("above"), of_domain).alias("above"), _spread(of_domain).alias("spread"))

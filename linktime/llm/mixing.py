@@ -69,15 +69,15 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0, epochs
                   ).otherwise(F.lit(float(epochs)))
     drawn = materialize(shares.select("_source", rate.alias("_rate")).select("_source", poisson_steps(F.col("_rate")).alias("_steps")),
                         "source_rates")
-    at = uniform(seed, F.col("doc_id"), F.xxhash64("text"))
-    copies = F.size(F.filter("_steps", lambda p: p < F.col("_at")))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    repeated = (docs.withColumn("_at", at).join(drawn, F.col("source").eqNullSafe(F.col("_source")))
-                .withColumn("_copies", copies).filter(F.col("_copies") > 0)
-                .select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")))
-    order = F.xxhash64(F.lit(seed + 1), F.col("doc_id"), F.xxhash64("text"), F.col("_copy"))
-    return (repeated.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order")
-            .select(*columns))
+    # Each row stays in a struct, so its columns may have any names.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "source", "doc_id", F.xxhash64("text").alias("hash"))
+    at = uniform(seed, F.col("doc_id"), F.col("hash"))
+    copies = F.size(F.filter("_steps", lambda p: p < F.col("at")))
+    repeated = (rows.withColumn("at", at).join(drawn, F.col("source").eqNullSafe(F.col("_source")))
+                .withColumn("copies", copies).filter(F.col("copies") > 0)
+                .select("row", "doc_id", "hash", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")))
+    order = F.xxhash64(F.lit(seed + 1), F.col("doc_id"), F.col("hash"), F.col("copy"))
+    return repeated.select("row", order.alias("order")).repartition("order").sortWithinPartitions("order").select("row.*")
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

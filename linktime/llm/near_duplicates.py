@@ -277,8 +277,8 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: float = SIM
     found = nodes.select("node", "doc_id").join(components(links.union(rest)), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     found = materialize(found, "found")
-    least = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = materialize(found.join(least, "component").select("node", "component_id"), "named")
+    least = materialize(found.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size")), "component_ids")
+    named = materialize(tables.join_groups(found, least, ["component"]).select("node", "component_id"), "named")
     component = F.coalesce("component_id", "doc_id")
     return all_rows.select("doc_id", "n_shingles", "node").join(named, "node", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))

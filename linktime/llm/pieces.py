@@ -1,9 +1,11 @@
 """Encode text into the pieces of a SentencePiece model, and decode it again.
 
-A word is a run of spaces with what follows up to the next space.  Its possible segmentations form a lattice.  A forward Viterbi pass finds
-the best score of every prefix; searching backward from the end, these scores
-are exact estimates of what is still to come, so A* takes segmentations off its
-queue from best to worst and stops after the wanted number.
+A word is a run of spaces with what follows up to the next space.  A long one,
+such as a text in a script without spaces, is cut further wherever no piece
+reaches over.  The possible segmentations of a word form a lattice.  A forward
+Viterbi pass finds the best score of every prefix; searching backward from the
+end, these scores are exact estimates of what is still to come, so A* takes
+segmentations off its queue from best to worst and stops after the wanted number.
 
 No piece has a space after another character, so words are segmented on their
 own, and the best segmentations of a text follow from those of its words.  Scores are log
@@ -185,31 +187,53 @@ def split(text: str) -> list[str]:
     return re.findall(" +[^ ]*", " " + text)
 
 
+def cut(word: str, model: dict) -> list[str]:
+    """``word`` in parts between which no piece of the model lies.
+
+    Segmentations of the parts, put together, are those of the word."""
+    maybe, keys = model["table"][:2]
+    open_at = np.zeros(len(word) + 1, int)
+    for k, found in enumerate(islice(hashes(code_points([word], len(word))), model["longest"])):
+        at = np.flatnonzero(maybe[found[:, 0] >> np.uint64(44)])
+        key = found[at, 0]
+        at = at[keys[np.minimum(np.searchsorted(keys, key), len(keys) - 1)] == key]
+        open_at += np.bincount(at + 1, minlength=len(open_at))[:len(open_at)] - np.bincount(at + k + 1, minlength=len(open_at))[:len(open_at)]
+    ends = [*np.flatnonzero(open_at[:-1].cumsum()[1:] == 0) + 1, len(word)]
+    return [word[a:b] for a, b in zip([0, *ends], ends)]
+
+
 class Encoder:
-    """Segments texts and remembers the words it has met."""
+    """Segments texts and remembers the words it has met, but for long ones."""
 
     def __init__(self, model: dict, n: int):
-        self.model, self.n, self.known = model, n, {}
-        self.ways = lru_cache(KEPT_WORDS // 10)(lambda word: n_best(word, model, n))
+        self.model, self.n, self.known, self.long = model, n, {}, {}
+        self.short_ways = lru_cache(KEPT_WORDS // 10)(lambda word: n_best(word, model, n))
+
+    def words(self, text: str) -> list[str]:
+        return [part for w in split(text) for part in ([w] if len(w) < SHORT else cut(w, self.model))]
+
+    def ways(self, word: str) -> list[tuple[float, list[int]]]:
+        return self.short_ways(word) if len(word) < SHORT else n_best(word, self.model, self.n)
 
     def meet(self, texts: list[str]) -> None:
         """Segment the words of ``texts`` that are new."""
         if len(self.known) >= KEPT_WORDS:
             self.known.clear()
-        new = sorted({w for t in texts for w in split(t)} - self.known.keys(), key=len)
+        self.long.clear()
+        new = sorted({w for t in texts for w in self.words(t)} - self.known.keys(), key=len)
         short = bisect_left(new, SHORT, key=len)
         for k in range(0, short, TOGETHER):
             part = new[k:min(k + TOGETHER, short)]
             self.known.update(zip(part, best_of(part, self.model)))
         for word in new[short:]:
             score, ids, loss = next(segmentations(word, self.model))
-            self.known[word] = (array("i", ids).tobytes(), score, loss)
+            self.long[word] = (array("i", ids).tobytes(), score, loss)
 
     def text(self, text: str) -> tuple[np.ndarray, float, list]:
         """(ids, score, alternatives) of a text that was met: the best
         segmentation, and the next ones as the words that they segment otherwise."""
-        words = split(text)
-        ids, scores, losses = zip(*[self.known[w] for w in words])
+        words = self.words(text)
+        ids, scores, losses = zip(*[self.known.get(w) or self.long[w] for w in words])
         total = sum(scores)
         # The next best n - 1 only change words whose own loss is among the n - 1 smallest.
         mixes = [(0.0, ())]

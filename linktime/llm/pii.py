@@ -89,6 +89,20 @@ class Kind:
         return (F.contains(text, F.lit(self.mark)) if self.mark else digits) & text.rlike(self.pattern)
 
 
+#: Characters of an account number, by the country codes that it starts with.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_numbers() -> str:
+    """A pattern that ends each number where its country's do, whatever follows."""
+    return "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in ACCOUNT_LENGTHS.items())
+
+
 # Looking back keeps a search from starting again inside a run that failed, so
 # the time stays in proportion to the length of the text.
 KINDS: dict[str, Kind] = {
@@ -98,7 +112,7 @@ KINDS: dict[str, Kind] = {
     "card": Kind(r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}+(?![\x20-]?[0-9])",
                  "card|visa|credit|payment", check=luhn),
     "phone": Kind(r"\+[0-9][\x20().0-9-]+[0-9]", "phone|call|tel|mobile|fax", check=phone_length, mark="+"),
-    "iban": Kind(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "iban": Kind(rf"(?<![A-Za-z0-9])(?:{_account_numbers()})(?![A-Za-z0-9])",
                  "iban|account|bank", check=mod97),
     "national_id": Kind(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"\bssn\b|social security|national id",
                         score=0.3),
@@ -121,7 +135,8 @@ def _scored(kind: Kind, hits: Column) -> Column:
     """Proposed spans with their score, which is 0 if the check fails.
 
     The text around a span is put together from its neighbours, as finding it by
-    offset would read a long text again for each span.
+    offset would read a long text again for each span.  A word before "]" is no
+    context: it may be the name of a kind that was masked.
     """
     def last(text: Column) -> Column:
         return F.substr(text, F.lit(-CONTEXT_CHARS))
@@ -135,7 +150,7 @@ def _scored(kind: Kind, hits: Column) -> Column:
         later = F.slice(hits, i + 2, NEIGHBOURS)
         after = F.concat(first(hit["after"]), F.array_join(F.transform(later, lambda h: F.concat(h["hit"], first(h["after"]))), ""))
         near = F.lower(F.concat_ws(" ", last(before), first(after)))
-        context = F.when(near.rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
+        context = F.when(near.rlike(rf"(?:{kind.context})(?!\])"), CONTEXT_BONUS).otherwise(0.0)
         score = F.when(kind.check(hit["hit"]), F.lit(kind.score) + context).otherwise(0.0)
         return F.struct(hit["hit"].alias("hit"), hit["before"].alias("before"), score.alias("score"))
     return F.transform(hits, scored)
@@ -186,10 +201,11 @@ def find_pii(df: DataFrame, text: str = "text", out: str = "pii") -> DataFrame:
 
     Null and empty texts have empty arrays.
     """
-    columns = [F.col(f"`{c}`") for c in df.columns if c != out]
-    whole, digits = F.coalesce(F.col(text), F.lit("")), F.col("_digits")
-    spans = F.struct(*(_located(whole, digits, kind).alias(name) for name, kind in KINDS.items()))
-    return df.withColumn("_digits", whole.rlike("[0-9]")).select(*columns, spans.alias(out))
+    columns = [F.col(f"row.`{c}`") for c in df.columns if c != out]
+    whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
+    rows = df.select(F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row"), whole.alias("text"), whole.rlike("[0-9]").alias("digits"))
+    spans = F.struct(*(_located(F.col("text"), F.col("digits"), kind).alias(name) for name, kind in KINDS.items()))
+    return rows.select(*columns, spans.alias(out))
 
 
 def mask_pii(df: DataFrame, text: str = "text") -> DataFrame:
@@ -198,10 +214,11 @@ def mask_pii(df: DataFrame, text: str = "text") -> DataFrame:
     Kinds are masked one after the other, so that each is searched for in what
     the earlier ones left.  Null text stays null.
     """
-    df = df.withColumn("_digits", F.col(text).rlike("[0-9]"))
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    rows = df.select(F.struct(*columns).alias("row"), F.col(f"`{text}`").alias("text"), F.col(f"`{text}`").rlike("[0-9]").alias("digits"))
     for name in KINDS:
-        df = df.withColumn(text, _masked(F.col(text), F.col("_digits"), name))
-    return df.drop("_digits")
+        rows = rows.withColumn("text", _masked(F.col("text"), F.col("digits"), name))
+    return rows.select(*(F.col("text").alias(text) if c == text else F.col(f"row.`{c}`") for c in df.columns))
 
 
 def document_pii(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,13 @@ from ..sources.sinks import materialize
 
 #: Shared payloads of fewer bytes are stored again each time.
 MIN_REVISIT = 0
-#: Records in an archive; readers hold one archive in memory.
-RECORDS = 2000
+#: Usual size of an archive before compression; readers hold one archive in memory.
+ARCHIVE_BYTES = 100_000_000
+#: Compressed bytes that are unpacked at a time.
+PIECE = 1 << 16
+
+#: What revisit records have in common with the record that they refer to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORD = "path string, start long, length long, fault string, headers map<string,string>, payload binary"
 
@@ -36,24 +42,25 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id, url: str | None, payload: bytes, refers_to) -> bytes:
+def record(page_id, url: str | None, payload: bytes, refers_to, date: str) -> bytes:
     """One record as a gzip member; control characters in the url are dropped."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
     block = http if refers_to is not None else http + payload
-    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}",
              f"WARC-Payload-Digest: sha1:{digest(payload)}", f"Payload-Length: {len(payload)}",
              "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if url is not None:
         lines.append("WARC-Target-URI: " + re.sub(r"[\x00-\x1f\x7f]", "", url))
     if refers_to is not None:
-        lines.append(f"WARC-Refers-To: <urn:page:{refers_to}>")
+        lines += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {SAME_PAYLOAD}"]
     return gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 6, mtime=0)
 
 
-def write_archives(pages: DataFrame, path: str, min_revisit: int = MIN_REVISIT) -> None:
+def write_archives(pages: DataFrame, path: str, min_revisit: int = MIN_REVISIT, date: str | None = None) -> None:
     """Write ``pages`` (page_id, url, payload) to archives under ``path``.
 
-    Null payloads count as empty.  Pages without an id are never referred to.
+    ``date`` says when the pages were fetched, as in 2030-01-31T00:00:00Z; without
+    it, it is the time of writing.  Null payloads count as empty.  Pages without an id are never referred to.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("payload", F.lit("").cast("binary")).alias("payload"))
     hashed = pages.withColumn("hash", F.sha1("payload"))
@@ -66,30 +73,39 @@ def write_archives(pages: DataFrame, path: str, min_revisit: int = MIN_REVISIT)
     def member(ids: pd.Series, urls: pd.Series, payloads: pd.Series, holders: pd.Series) -> pd.Series:
         out = []
         for page, url, payload, holder in zip(ids.astype("Int64"), urls, payloads, holders.astype("Int64")):
-            data = record(None if pd.isna(page) else page, url, payload, None if pd.isna(holder) else holder)
+            data = record(None if pd.isna(page) else page, url, payload, None if pd.isna(holder) else holder, date)
             # A member ends with its length, so with a zero byte unless it is
             # very long; an empty member after it then does.  The writer below
             # puts that byte between records.
             data += gzip.compress(b"", mtime=0) if data[-1] else b""
             out.append(data[:-1])
         return pd.Series(out, dtype=object)
+    date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    mean = pages.agg(F.avg(F.length("payload"))).first()[0] or 0
     rows = hashed.join(shared, F.col("hash") == F.col("_hash"), "left")
     (rows.select(member("page_id", "url", "payload", refers_to).cast("string").alias("value"))
-     .write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS).text(path))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", int(ARCHIVE_BYTES / (mean + 1000)) + 1).text(path))
+
+
+def unpack(data: bytes, start: int) -> tuple[bytes, int] | None:
+    """The content of the gzip member at ``start`` and where it ends, or None."""
+    member, found, view = zlib.decompressobj(31), [], memoryview(data)
+    while not member.eof and start < len(data):
+        try:
+            found.append(member.decompress(view[start:start + PIECE]))
+        except zlib.error:
+            return None
+        start += PIECE
+    return (b"".join(found), min(start, len(data)) - len(member.unused_data)) if member.eof else None
 
 
 def parse(data: bytes, start: int) -> tuple[int, dict, bytes] | None:
     """(end, headers, payload) of the valid record at ``start``, or None."""
     member = data[start:start + 2] == b"\x1f\x8b"
     if member:
-        unpack = zlib.decompressobj(31)
-        try:
-            text = unpack.decompress(memoryview(data)[start:])
-        except zlib.error:
-            return None
-        if not unpack.eof:
+        if not (found := unpack(data, start)):
             return None
-        end = len(data) - len(unpack.unused_data)
+        text, end = found
         if not text:
             return end, {}, b""
         at = 0

@@ -42,3 +42,18 @@ def test_new_hosts_are_judged_by_their_domain_or_suffix(spark):
     new = {"new.spam.org": "block", "new.fine.org": "allow", "new.bad": "block", "new.org": "allow", "new.xyz": "allow", "9.9.0.1": "allow"}
     pages = hr.with_host(spark.createDataFrame([(f"http://{h}/",) for h in new], "url string"))
     assert {r.host: r.verdict for r in hr.judge(pages, known).collect()} == new
+
+
+def test_one_bad_host_does_not_condemn_its_neighbours(spark):
+    """Hosts of other domains vary on their own."""
+    rows = [("one.blogs.org", 0, 500)] + [(f"h{h}.d{d}.org", (h + d) % 2, 20) for d in range(20) for h in range(4)]
+    pages = spark.createDataFrame([(f"http://{host}/{i}", bool(good)) for host, good, n in rows for i in range(n)], "url string, good boolean")
+    known = hr.reputations(hr.with_host(pages))
+    asked = spark.createDataFrame([("http://one.blogs.org/",), ("http://other.blogs.org/",)], "url string")
+    got = {r.host: r.verdict for r in hr.judge(hr.with_host(asked), known, [("block", "nowhere", "/")]).collect()}
+    assert got == {"one.blogs.org": "block", "other.blogs.org": "allow"}
+
+
+def test_registered_domains_under_long_suffixes(spark):
+    urls = spark.createDataFrame([("http://a.b.ac.uk/",), ("http://x.gov.uk/",), ("http://a.b.com/",)], "url string")
+    assert [(r.domain, r.suffix) for r in hr.with_host(urls).collect()] == [("b.ac.uk", "ac.uk"), ("x.gov.uk", "gov.uk"), ("b.com", "com")]

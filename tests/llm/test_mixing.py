@@ -36,3 +36,11 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     assert {r.source for r in mixing.mix(docs, epochs=30.0).collect()} == {None, "a", "b"}
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_columns_may_have_any_names(spark):
+    names = ["_at", "_copy", "_copies", "_order", "_source", "_steps", "row", "order", "at", "hash"]
+    df = spark.range(200).selectExpr("id AS doc_id", "'text' AS text", "id % 2 AS source", *[f"id AS {n}" for n in names])
+    got = mixing.mix(df)
+    assert got.columns == df.columns
+    assert all(len({*r} - {r.source, "text"}) <= 1 or r[3:] == (r.doc_id,) * len(names) for r in got.collect())

@@ -3,6 +3,8 @@
 import hashlib
 import itertools
 import math
+import random
+import time
 
 import numpy as np
 import pytest
@@ -78,3 +80,25 @@ def test_job_gives_the_hash_of_the_decoded_text(spark, tmp_path):
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: r.decoded_sha256 for r in pieces.encoded_documents(spark, str(tmp_path)).collect()}
     assert got == {i: None if t is None else hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(texts)}
+
+
+def test_long_words_are_cut_where_no_piece_reaches_over(model):
+    rng = random.Random(5)
+    for word in (" " + "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(300)), " " + "".join(rng.choices("etaoin日本é", k=120)), " " * 90, " " + "x" * 70):
+        parts = pieces.cut(word, model)
+        found = [next(pieces.segmentations(p, model)) for p in parts]
+        whole = next(pieces.segmentations(word, model))
+        assert "".join(parts) == word and [i for f in found for i in f[1]] == whole[1]
+        assert math.isclose(sum(f[0] for f in found), whole[0])
+
+
+def test_text_without_spaces_is_fast_and_not_kept(model):
+    rng = random.Random(6)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(2000)) for _ in range(100)]
+    encoder, start = pieces.Encoder(model, 3), time.process_time()
+    encoder.meet(texts)
+    for text in texts:
+        encoder.text(text)
+    # 0.6 MB.
+    assert time.process_time() - start < 1.5
+    assert max(map(len, encoder.known)) < pieces.SHORT and len(encoder.known) < 25_000

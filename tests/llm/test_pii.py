@@ -91,3 +91,17 @@ def test_context_reaches_over_other_spans(spark):
     assert got == {0: "SSN: [NATIONAL_ID], [NATIONAL_ID]", 1: "[NATIONAL_ID], [NATIONAL_ID] ssn",
                    2: "ssn [NATIONAL_ID]" + " " * 30 + "987-65-4321", 3: "call [LOCAL_PHONE], [LOCAL_PHONE], [LOCAL_PHONE]"}
     assert [len(r.pii.national_id) + len(r.pii.local_phone) for r in pii.find_pii(df).orderBy("doc_id").collect()] == [2, 2, 1, 3]
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    """Published example numbers."""
+    texts = ["AT61 1904 3002 3457 3201 BIC", "GB82WEST12345698765432 AND", "GB82 WEST 1234 5698 7654 33", "NO93 8601 1117 947"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in pii.mask_pii(df).orderBy("doc_id").collect()] == ["[IBAN] BIC", "[IBAN] AND", texts[2], "[IBAN]"]
+
+
+def test_masks_are_no_context_and_columns_keep_their_names(spark):
+    df = spark.createDataFrame([("+1 415 555 2671, 415 555 2672", "a", 1, 2.0)], "text string, _digits string, row int, digits double")
+    got = pii.mask_pii(df)
+    assert got.columns == df.columns and tuple(got.first()) == ("[PHONE], 415 555 2672", "a", 1, 2.0)
+    assert pii.find_pii(df).columns == [*df.columns, "pii"] and len(pii.find_pii(df).first().pii.local_phone) == 0

@@ -1,6 +1,8 @@
 """Archives: exact round trip, and recovery from damage made for the test."""
 
 import gzip
+import random
+import time
 
 from linktime.llm import warc
 
@@ -22,7 +24,7 @@ def test_round_trip(spark, tmp_path):
 
 
 def test_damage_costs_only_what_it_touches():
-    members = [warc.record(i, "u", f"page {i} ".encode() * 50, None) for i in range(6)]
+    members = [warc.record(i, "u", f"page {i} ".encode() * 50, None, "2030-01-01T00:00:00Z") for i in range(6)]
     plain = [gzip.decompress(m) for m in members]
     broken = bytearray(members[1])
     broken[len(broken) // 2] ^= 0xFF
@@ -32,3 +34,12 @@ def test_damage_costs_only_what_it_touches():
     assert sum(f[1] for f in found) == len(data)
     assert [f[1] for f in found if f[2]] == [4, len(broken), len(plain[4]) - 30 + 40]
     assert list(warc.salvage(b"")) == []
+
+
+def test_reading_time_is_in_proportion_to_size():
+    def seconds(n):
+        data = b"".join(warc.record(i, "u", random.Random(i).randbytes(20_000), None, "2030-01-01T00:00:00Z") for i in range(n))
+        start = time.perf_counter()
+        assert sum(f[2] is None for f in warc.salvage(data)) == n
+        return time.perf_counter() - start
+    assert seconds(4000) < 16 * seconds(1000)
