@@ -78,7 +78,7 @@ def m_step_columns(strength: float = PRIOR_STRENGTH, draws: int = DRAWS) -> dict
     The shape is a long expression, so a run builds it once for all iterations."""
     n, s = draws * F.col("w"), F.lit(strength)
     return {"m": (draws * F.col("wx") + s * F.col("k0") * F.col("theta0")) / (n + s),
-            "gap": F.log("m") - (draws * F.col("wl") + s * mean_log("k0", "theta0")) / (n + s),
+            "gap": F.log("m") - (draws * F.col("wl") + s * mean_log(F.col("k0"), F.col("theta0"))) / (n + s),
             "k": gamma_shape_from_log_gap(F.col("gap")), "theta": F.col("m") / F.col("k")}
 
 
