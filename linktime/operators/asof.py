@@ -30,15 +30,14 @@ def asof_latest(spark: SparkSession, left: DataFrame, right: DataFrame, key, by,
     key, by = list(key), list(by)
     r = (right.select(*by, F.col(right_time).alias("_rt")).distinct()
          .withColumn("_b", _bucket("_rt", bucket_s)))
-    lt = left.withColumn("_b", _bucket(left_time, bucket_s))
-    lo_hi = lt.agg(F.min("_b"), F.max("_b")).first()
-    r_lo_hi = r.agg(F.min("_b"), F.max("_b")).first()
-    bounds = [v for v in (*lo_hi, *r_lo_hi) if v is not None]
-    if not bounds:
-        return lt.limit(0).drop("_b").select(*left.columns, *[F.lit(None).alias(c) for c in by],
+    # Left times beyond the first and last right time share one bucket each, so
+    # a wrong date among them makes no long row of empty buckets.
+    first, last = r.agg(F.min("_b"), F.max("_b")).first()
+    if first is None:
+        return left.limit(0).select(*left.columns, *[F.lit(None).alias(c) for c in by],
                                              F.lit(None).cast("timestamp_ntz").alias(out))
-    b_lo, b_hi = min(bounds), max(bounds)
-    grid = r.select(*by).distinct().withColumn("_b", F.explode(F.sequence(F.lit(b_lo), F.lit(b_hi))))
+    lt = left.withColumn("_b", F.greatest(F.least(_bucket(left_time, bucket_s), F.lit(last + 1)), F.lit(first - 1)))
+    grid = r.select(*by).distinct().withColumn("_b", F.explode(F.sequence(F.lit(first - 1), F.lit(last + 1))))
     bmax = r.groupBy(*by, "_b").agg(F.max("_rt").alias("_bmax"))
     w = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prev = grid.join(bmax, by + ["_b"], "left").select(*by, "_b", F.max("_bmax").over(w).alias("_prev"))

@@ -242,7 +242,7 @@ def link_slice_usage(spark: SparkSession, base_dir: str) -> DataFrame:
                     "n_paths", "n_vehicles", (F.col("_top") / F.col("n_paths")).alias("top_vehicle_share")))
 
 
-def link_daily_vehicles_approx(spark: SparkSession, base_dir: str, lg_k: int = 12) -> DataFrame:
+def link_daily_vehicles_approx(spark: SparkSession, base_dir: str, lg_k: int = 14) -> DataFrame:
     """Per link and day: exact distinct paths and an HLL sketch estimate of
     distinct vehicles (exact for small counts, a few percent above)."""
     pl = first_route_links(spark, base_dir).withColumn("day", F.to_date("start_time"))

@@ -91,3 +91,11 @@ def test_fold_versions_against_brute_force(spark):
         for n, k in state.items():
             want[(st, n)] = k
     assert got == want
+
+
+def test_a_wrong_date_costs_nothing(spark):
+    left = spark.sql("SELECT 1 AS id, timestamp_ntz'9999-01-01 00:00:00' AS t UNION ALL SELECT 2, timestamp_ntz'0001-01-01 00:00:00' "
+                     "UNION ALL SELECT 3, timestamp_ntz'2030-03-04 10:30:00'")
+    right = spark.sql("SELECT 'r' AS run, timestamp_ntz'2030-03-04 10:00:00' AS s UNION ALL SELECT 'r', timestamp_ntz'2030-03-04 12:00:00'")
+    got = {r.id: r.match_time and r.match_time.hour for r in asof_latest(spark, left, right, ["id"], ["run"], "t", "s").collect()}
+    assert got == {1: 12, 2: None, 3: 10}
