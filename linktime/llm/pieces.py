@@ -210,7 +210,10 @@ class Encoder:
         self.short_ways = lru_cache(KEPT_WORDS // 10)(lambda word: n_best(word, model, n))
 
     def words(self, text: str) -> list[str]:
-        return [part for w in split(text) for part in ([w] if len(w) < SHORT else cut(w, self.model))]
+        words = split(text)
+        if max(map(len, words)) < SHORT:
+            return words
+        return [part for w in words for part in ([w] if len(w) < SHORT else cut(w, self.model))]
 
     def ways(self, word: str) -> list[tuple[float, list[int]]]:
         return self.short_ways(word) if len(word) < SHORT else n_best(word, self.model, self.n)
