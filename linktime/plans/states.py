@@ -77,6 +77,15 @@ def full_state_reconstruction(spark: SparkSession, base_dir: str) -> DataFrame:
     return full_states_by_step(run_states(spark, base_dir))
 
 
+def latest_full_state(st: DataFrame) -> DataFrame:
+    """(node, k, theta) after the last saved step of a run: each link's last
+    update, else its prior."""
+    order = F.struct(F.col("kind") == "partial", "step_time", "iter")
+    last = st.filter(F.col("kind").isin("prior", "partial")).groupBy(F.col("node_id").alias("node")).agg(
+        F.max_by(F.struct("k", "theta"), order).alias("_s"))
+    return last.select("node", "_s.k", "_s.theta")
+
+
 def full_states_by_iteration(st: DataFrame) -> DataFrame:
     part = st.filter(F.col("kind") == "partial")
     points = checkpoint_index(part, ["run_name"], ["step_time", "iter"])

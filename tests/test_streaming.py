@@ -14,7 +14,7 @@ from linktime.plans.observations import check_observation_rows
 from linktime.plans.paths import PREPARED_COLUMNS, PREPARED_SCHEMA, convert_paths
 from linktime.plans.windows import daily_batches
 from linktime.sources import tables
-from linktime.streaming import recent
+from linktime.streaming import recent, slowdowns
 from linktime.streaming.incremental import filed_rows, latest_version, row_key, run_observation_stream
 from linktime.streaming.learning import WINDOW_STATS, stats_from_sums
 from linktime.streaming.paths import run_path_stream
@@ -114,3 +114,22 @@ def test_callers_weigh_recent_times(spark):
     ledger = recent.recent_times((1.0, 0.5), lambda w: w * F.when(F.col("total") > 20, 3.0).otherwise(1.0))
     got = {r.out_batch: (r.n_obs, r.weight, r.weighted_s) for r in ledger.contributions(rows).collect()}
     assert got == {0: (1, 1.0, 20.0), 1: (2, 3.5, 160.0), 2: (1, 1.5, 75.0)}
+
+
+def test_slowdowns_ignore_order_and_restarts(spark, sf001, tmp_path):
+    t = pq.read_table(f"{sf001}/slice_observations.parquet")
+    half = t.num_rows // 2
+    found = []
+    for name, files in {"a": [t], "b": [t.slice(half), t.slice(0, half + 20)]}.items():
+        src = tmp_path / name
+        src.mkdir()
+        shutil.copy(f"{sf001}/road_links.parquet", src)
+        for i, rows in enumerate(files):
+            pq.write_table(rows, src / f"slice_observations-{i}.parquet")
+            got = slowdowns.stream_slowdown_alerts(spark, str(src), f"{src}-out")
+        late = spark.read.parquet(f"{src}-out/late_observations")
+        found.append([[tuple(r) for r in got.collect()], late.count()])
+    assert found[0][0]
+    assert_same_rows(found[0][0], found[1][0])
+    batch = observations(spark, sf001).filter(slowdowns.is_late(slowdowns.LATE_AFTER_S)).count()
+    assert found[0][1] == found[1][1] == batch
