@@ -40,6 +40,8 @@ N_BEST = 3
 KEPT_WORDS = 500_000
 #: Words of up to so many characters are segmented together, so many at a time.
 SHORT, TOGETHER = 64, 2000
+#: Texts are split into words about so many characters at a time.
+PORTION = 2_000_000
 #: Losses below this are rounding errors.
 EQUAL = 5e-7
 BYTE_SCORE = -12.0
@@ -202,11 +204,22 @@ def cut(word: str, model: dict) -> list[str]:
     return [word[a:b] for a, b in zip([0, *ends], ends)]
 
 
+class Segmented(dict):
+    """Segmentations by word.  Those of long words stay apart, to be dropped soon."""
+
+    def __init__(self):
+        super().__init__()
+        self.long = {}
+
+    def __missing__(self, word: str):
+        return self.long[word]
+
+
 class Encoder:
     """Segments texts and remembers the words it has met, but for long ones."""
 
     def __init__(self, model: dict, n: int):
-        self.model, self.n, self.known, self.long = model, n, {}, {}
+        self.model, self.n, self.known = model, n, Segmented()
         self.short_ways = lru_cache(KEPT_WORDS // 10)(lambda word: n_best(word, model, n))
 
     def words(self, text: str) -> list[str]:
@@ -218,25 +231,26 @@ class Encoder:
     def ways(self, word: str) -> list[tuple[float, list[int]]]:
         return self.short_ways(word) if len(word) < SHORT else n_best(word, self.model, self.n)
 
-    def meet(self, texts: list[str]) -> None:
-        """Segment the words of ``texts`` that are new."""
+    def meet(self, texts: list[str]) -> list[list[str]]:
+        """The words of each text, once those that are new are segmented."""
         if len(self.known) >= KEPT_WORDS:
             self.known.clear()
-        self.long.clear()
-        new = sorted({w for t in texts for w in self.words(t)} - self.known.keys(), key=len)
+        self.known.long.clear()
+        split_texts = [self.words(t) for t in texts]
+        new = sorted(set(chain.from_iterable(split_texts)) - self.known.keys(), key=len)
         short = bisect_left(new, SHORT, key=len)
         for k in range(0, short, TOGETHER):
             part = new[k:min(k + TOGETHER, short)]
             self.known.update(zip(part, best_of(part, self.model)))
         for word in new[short:]:
             score, ids, loss = next(segmentations(word, self.model))
-            self.long[word] = (array("i", ids).tobytes(), score, loss)
+            self.known.long[word] = (array("i", ids).tobytes(), score, loss)
+        return split_texts
 
-    def text(self, text: str) -> tuple[np.ndarray, float, list]:
-        """(ids, score, alternatives) of a text that was met: the best
+    def text(self, words: list[str]) -> tuple[np.ndarray, float, list]:
+        """(ids, score, alternatives) of the words of a text that was met: the best
         segmentation, and the next ones as the words that they segment otherwise."""
-        words = self.words(text)
-        ids, scores, losses = zip(*[self.known.get(w) or self.long[w] for w in words])
+        ids, scores, losses = zip(*map(self.known.__getitem__, words))
         total = sum(scores)
         # The next best n - 1 only change words whose own loss is among the n - 1 smallest.
         mixes = [(0.0, ())]
@@ -259,10 +273,10 @@ def encode(docs: DataFrame, path: str, n: int = N_BEST) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(model, n)
         for rows in batches:
-            for k in range(0, len(rows), 500):
-                part = rows[k:k + 500]
-                encoder.meet([t for t in part.text if t is not None])
-                out = [encoder.text(t) if t is not None else (None, None, None) for t in part.text]
+            sizes = rows.text.str.len().fillna(0).astype("int64")
+            for _, part in rows.groupby(sizes.cumsum() // PORTION):
+                words = iter(encoder.meet([t for t in part.text if t is not None]))
+                out = [encoder.text(next(words)) if t is not None else (None, None, None) for t in part.text]
                 yield pd.DataFrame({"doc_id": part.doc_id.astype("Int64").array, "ids": [o[0] for o in out],
                                     "score": [o[1] for o in out], "alternatives": [o[2] for o in out]})
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(

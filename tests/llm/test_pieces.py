@@ -39,8 +39,7 @@ def test_n_best_of_a_text(model):
     text = "ab the cd"
     whole = sorted((sum(w[0] for w in ways) for ways in itertools.product(*(every(" " + w, model) for w in text.split(" ")))), reverse=True)
     encoder = pieces.Encoder(model, 5)
-    encoder.meet([text])
-    _, score, others = encoder.text(text)
+    _, score, others = encoder.text(*encoder.meet([text]))
     assert all(math.isclose(a, b) for a, b in zip([score, *(o["score"] for o in others)], whole[:5]))
 
 
@@ -64,8 +63,7 @@ def test_runs_of_spaces_have_pieces_of_their_own(model):
     """Of the text's own mark, an indented line and a table."""
     text = "if x:\n        return  y    " + " " * 100
     encoder = pieces.Encoder(model, 3)
-    encoder.meet([text])
-    ids, score, _ = encoder.text(text)
+    ids, score, _ = encoder.text(*encoder.meet([text]))
     parts = [model["raw"][i].decode() for i in ids]
     assert "".join(parts) == " " + text and max(len(p) for p in parts if not p.strip()) == 16
     assert math.isclose(every("    b", model)[0][0], pieces.n_best("    b", model, 1)[0][0])
@@ -96,9 +94,8 @@ def test_text_without_spaces_is_fast_and_not_kept(model):
     rng = random.Random(6)
     texts = ["".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(2000)) for _ in range(100)]
     encoder, start = pieces.Encoder(model, 3), time.process_time()
-    encoder.meet(texts)
-    for text in texts:
-        encoder.text(text)
+    for words in encoder.meet(texts):
+        encoder.text(words)
     # 0.6 MB.
     assert time.process_time() - start < 1.5
     assert max(map(len, encoder.known)) < pieces.SHORT and len(encoder.known) < 25_000
