@@ -4,6 +4,7 @@ import heapq
 import random
 
 from linktime.operators.reach import fastest_ways
+from linktime.plans import links, paths, reach, states
 
 from .compare import assert_same_rows
 
@@ -38,3 +39,15 @@ def test_ways_of_any_number_of_steps(spark):
 
 def test_no_steps(spark):
     assert fastest_ways(spark.createDataFrame([], "source string, target string, time_s double"), 5.0).count() == 0
+
+
+def test_reachable_links_use_the_latest_states(spark, sf001):
+    full = [r for r in states.full_state_reconstruction(spark, sf001).collect() if r.run_name == states.DEFAULT_RUN]
+    last = max(r.step_time for r in full)
+    ids = {r.node: r.link_id for r in links.link_dense_index(spark, sf001).collect()}
+    times = {ids[r.node_id]: r.k * r.theta for r in full if r.step_time == last and r.node_id in ids}
+    turns = paths.link_turn_shares(spark, sf001).collect()
+    steps = [(t.from_link, t.to_link, times[t.from_link]) for t in turns if t.from_link in times and t.to_link in times]
+    got = [tuple(r) for r in reach.reachable_links(spark, sf001).select("from_link", "to_link", "time_s").collect()]
+    assert got
+    assert_same_rows(got, _search(steps, 600.0))
