@@ -3,7 +3,9 @@
 import os
 import shutil
 import tempfile
+from datetime import datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,12 +14,12 @@ from linktime.plans.common import n_links, observations
 from linktime.plans.learning import single_link_values
 from linktime.plans.observations import check_observation_rows
 from linktime.plans.paths import PREPARED_COLUMNS, PREPARED_SCHEMA, convert_paths
-from linktime.plans.windows import daily_batches
+from linktime.plans.windows import STREAM_FIRST_BATCH, daily_batches
 from linktime.sources import tables
-from linktime.streaming import recent, slowdowns
+from linktime.streaming import learning, recent, slowdowns
 from linktime.streaming.incremental import filed_rows, latest_version, row_key, run_observation_stream
 from linktime.streaming.learning import WINDOW_STATS, stats_from_sums
-from linktime.streaming.paths import run_path_stream
+from linktime.streaming.paths import run_path_stream, stream_path_conversion
 
 from .compare import assert_same_rows
 
@@ -133,3 +135,30 @@ def test_slowdowns_ignore_order_and_restarts(spark, sf001, tmp_path):
     assert_same_rows(found[0][0], found[1][0])
     batch = observations(spark, sf001).filter(slowdowns.is_late(slowdowns.LATE_AFTER_S)).count()
     assert found[0][1] == found[1][1] == batch
+
+
+@pytest.fixture(scope="module")
+def layouts(sf001, tmp_path_factory):
+    """The same rows with each table as one file, and as a folder of two."""
+    files, folders = tmp_path_factory.mktemp("files"), tmp_path_factory.mktemp("folders")
+    for name in ("road_links", "raw_paths", "slice_observations"):
+        t = pq.read_table(f"{sf001}/{name}.parquet")
+        if name == "slice_observations":
+            # Made up for the test: the first 100 observations fall into the stream's first window.
+            times = t["time"].to_pylist()
+            times[:100] = [datetime.fromisoformat(STREAM_FIRST_BATCH)] * 100
+            t = t.set_column(t.schema.get_field_index("time"), "time", pa.array(times, t.schema.field("time").type))
+        pq.write_table(t, files / f"{name}.parquet")
+        (folders / f"{name}.parquet").mkdir()
+        for i, part in enumerate([t.slice(0, t.num_rows // 2), t.slice(t.num_rows // 2)]):
+            pq.write_table(part, folders / f"{name}.parquet" / f"part-{i}.parquet")
+    return str(files), str(folders)
+
+
+@pytest.mark.parametrize("job", [
+    learning.stream_batch_scores,
+])
+def test_streams_read_tables_in_folders(spark, layouts, job):
+    want, got = ([tuple(r) for r in job(spark, src).collect()] for src in layouts)
+    assert got
+    assert_same_rows(got, want, rel=1e-9)
