@@ -158,6 +158,7 @@ def layouts(sf001, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     learning.stream_batch_scores,
     learning.stream_link_observed_weight,
+    learning.stream_link_window_stats,
 ])
 def test_streams_read_tables_in_folders(spark, layouts, job):
     want, got = ([tuple(r) for r in job(spark, src).collect()] for src in layouts)
