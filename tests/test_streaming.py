@@ -160,6 +160,7 @@ def layouts(sf001, tmp_path_factory):
     learning.stream_link_observed_weight,
     learning.stream_link_window_stats,
     stream_path_conversion,
+    learning.stream_observation_ingest,
 ])
 def test_streams_read_tables_in_folders(spark, layouts, job):
     want, got = ([tuple(r) for r in job(spark, src).collect()] for src in layouts)
