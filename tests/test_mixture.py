@@ -69,3 +69,12 @@ def test_a_long_link_beside_many_short_ones():
     below = [np.trapezoid(np.where(x <= y, short * -np.expm1(-np.maximum(y - x, 0) / 900), 0), x) for y in ys]
     assert np.allclose(log_pdf([1.0, 2000.0], [900.0, 3.0], ys), np.log(want), atol=1e-3)
     assert np.allclose(cdf([1.0, 2000.0], [900.0, 3.0], ys), below, atol=1e-5)
+
+
+def test_rows_have_links_of_their_own():
+    rng = np.random.default_rng(3)
+    ks, scales, ys = rng.uniform(0.3, 40, (300, 3)), rng.uniform(0.1, 90, (300, 3)), rng.uniform(1, 900, 300)
+    ys[5] = 0.0
+    for law in (log_pdf, cdf):
+        apart = [law(k, s, [y])[0] for k, s, y in zip(ks, scales, ys)]
+        assert np.allclose(law(ks, scales, ys), apart, rtol=1e-9, atol=1e-12)
