@@ -165,6 +165,7 @@ def layouts(sf001, tmp_path_factory):
     learning.stream_single_link_states,
     slowdowns.stream_slowdown_alerts,
     learning.stream_state_table,
+    learning.streaming_em_states,
 ])
 def test_streams_read_tables_in_folders(spark, layouts, job):
     want, got = ([tuple(r) for r in job(spark, src).collect()] for src in layouts)
