@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linktime.functions import gamma
-from linktime.functions.special import gammainc_lower, lgamma
+from linktime.functions.special import digamma, gammainc_lower, lgamma, shape_from_log_gap
 
 XS = [0.01, 0.3, 0.5, 1.0, 1.5, 2.7, 6.0, 10.5, 100.0, 5000.0]
 
@@ -59,6 +59,13 @@ def test_mle_smoke(spark):
     assert k is not None and 0 < k < float("inf")
 
 
+def test_shapes_of_many_links_are_solved_together():
+    ks = np.geomspace(0.02, 2000, 5000)
+    found = shape_from_log_gap(np.append(np.log(ks) - digamma(ks), [0.0, -1.0, np.inf, np.nan]), gamma.NEWTON_STEPS)
+    assert found[:-4] == pytest.approx(ks, rel=1e-8)
+    assert np.isnan(found[-4:]).all()
+
+
 def test_incomplete_gamma():
     a = np.array([1.0, 3.0, 50.0, 50.0, 0.5])
     x = np.array([1.0, 2.0, 40.0, 60.0, 0.2])
